@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, TimestampNTZType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,12 @@ def _sort_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
         fields.append(null_flag.alias(f"_n{i}"))
         if term.descending:
             dtype = types[term.column]
+            if isinstance(dtype, (TimestampType, TimestampNTZType)):
+                c = F.unix_micros(c.cast("timestamp"))
+                dtype = NumericType()
+            elif isinstance(dtype, DateType):
+                c = F.unix_date(c)
+                dtype = NumericType()
             if not isinstance(dtype, NumericType):
                 raise TypeError(f"descending top-1 needs a numeric column, got {term.column}: {dtype}")
             if isinstance(dtype, (DoubleType, FloatType)):

@@ -103,24 +103,29 @@ WEATHER_UPDATES = _schema(
     *[(c, TimestampNTZType()) for c in TIMESTAMP_COLUMNS],
 )
 
-# How a response body is decoded. Only dt, sunrise, sunset and temp are typed:
-# a value of another JSON type there makes the body unusable. Every other
-# member is captured as text (nested values as their JSON text) and converted
-# afterwards, so an odd value in it only nulls that member.
+# How a response body is decoded, in two steps. The first step reads the
+# top level, keeping ``current`` and ``hourly`` as raw JSON text, so a body
+# that is not a JSON object is told apart from a ``current`` that is not an
+# object. The second step reads ``current``: only dt, sunrise, sunset and
+# temp are typed, so a value of another JSON type there marks the body as
+# unusable; every other member is captured as text and converted afterwards,
+# so an odd value in it only nulls that member.
 CRITICAL_MEMBERS = ["dt", "sunrise", "sunset", "temp"]
+CORRUPT_FIELD = "_malformed"
+BODY_DECODE = _schema(
+    ("current", StringType()),
+    ("hourly", StringType()),
+    (CORRUPT_FIELD, StringType()),
+)
 CURRENT_DECODE = _schema(
     *[(m, DoubleType()) for m in CRITICAL_MEMBERS],
     *[(n, StringType()) for n, _ in CURRENT_MEMBERS if n not in CRITICAL_MEMBERS],
     ("weather", StringType()),
     ("rain", StringType()),
     ("snow", StringType()),
-)
-CORRUPT_FIELD = "_malformed"
-BODY_DECODE = _schema(
-    ("current", CURRENT_DECODE),
-    ("hourly", StringType()),
     (CORRUPT_FIELD, StringType()),
 )
+WEATHER_LIST = ArrayType(WEATHER_CONDITION)
 
 HOURLY_MEMBERS: list[tuple[str, object]] = [
     ("dt", LongType()),
@@ -132,18 +137,13 @@ HOURLY_MEMBERS: list[tuple[str, object]] = [
     ("wind_speed", DoubleType()),
     ("wind_deg", LongType()),
 ]
-HOURLY_DECODE = _schema(
-    (
-        "hourly",
-        ArrayType(
-            _schema(
-                *[(n, StringType()) for n, _ in HOURLY_MEMBERS],
-                ("weather", StringType()),
-            )
-        ),
-    ),
+# One element of the top-level ``hourly`` list, members kept as text.
+HOURLY_ELEMENT = _schema(
+    *[(n, StringType()) for n, _ in HOURLY_MEMBERS],
+    ("weather", StringType()),
 )
 
+# Outcome of a request or a response, tested in this order.
 STATUS_OK = "ok"
 STATUS_BAD_JSON = "bad_json"
 STATUS_NO_CURRENT = "no_current"
@@ -151,4 +151,3 @@ STATUS_NO_DT = "no_dt"
 STATUS_NO_RESPONSE = "no_response"
 STATUS_UNRESOLVED = "unresolved"
 
-__all__ = [n for n in dir() if n.isupper()] + ["BooleanType"]
