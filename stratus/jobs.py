@@ -32,6 +32,77 @@ YEAR_END = "2024-12-31"
 KEY = ["latitude", "longitude", "dt"]
 STORE_COLUMNS_WITH_POP = [*S.WEATHER_COLUMNS, "pop"]
 
+_WEATHER_COLS = ", ".join(S.WEATHER_COLUMNS)
+_UPDATE_COLS = ", ".join("null as " + c if c in ("visibility", "wind_gust") else c for c in S.WEATHER_COLUMNS)
+
+# Reference SQL (DuckDB) for the latest correction per key.
+DEDUPLICATE_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (partition by latitude, longitude, dt order by update_id desc) rn
+  from weather_updates) where rn = 1
+"""
+
+# Reference SQL (DuckDB) for the stored rows a per-column delete removes.
+DELETE_MATCHING_SQL = """
+select * from weather
+where latitude in (select latitude from weather_updates)
+  and longitude in (select longitude from weather_updates)
+  and dt in (select dt from weather_updates)
+"""
+
+# Reference SQL (DuckDB) for the rows removed by the per-column rule but not by the whole-key rule.
+UPSERT_COLLATERAL_ROWS_SQL = DELETE_MATCHING_SQL + """
+  and not exists (select 1 from weather_updates u
+                  where u.latitude = weather.latitude and u.longitude = weather.longitude and u.dt = weather.dt)
+"""
+
+# Reference SQL (DuckDB) for the store after a whole-key upsert of the latest corrections.
+UPSERT_SQL = (
+    "with b as (" + DEDUPLICATE_SQL + ")\n"
+    "select " + _WEATHER_COLS + ", null::double as pop from weather w\n"
+    "where not exists (select 1 from b where b.latitude = w.latitude and b.longitude = w.longitude and b.dt = w.dt)\n"
+    "union all select " + _UPDATE_COLS + ", pop from b"
+)
+
+# Reference SQL (DuckDB) for the store after a per-column upsert of the latest corrections.
+UPSERT_PER_COLUMN_SQL = (
+    "with b as (" + DEDUPLICATE_SQL + ")\n"
+    "select " + _WEATHER_COLS + ", null::double as pop from weather w\n"
+    "where not (latitude in (select latitude from b) and longitude in (select longitude from b) and dt in (select dt from b))\n"
+    "union all select " + _UPDATE_COLS + ", pop from b"
+)
+
+# Reference SQL (DuckDB) for appending every correction row to the store.
+CREATE_OR_APPEND_SQL = (
+    "select " + _WEATHER_COLS + ", null::double as pop from weather\n"
+    "union all select " + _UPDATE_COLS + ", pop from weather_updates"
+)
+
+# Reference SQL (DuckDB) for stacking the store and the corrections by column name.
+UNION_BATCHES_SQL = (
+    "select " + _WEATHER_COLS + ", null::double as pop, null::bigint as update_id from weather\n"
+    "union all select " + _UPDATE_COLS + ", pop, update_id from weather_updates"
+)
+
+# Reference SQL (DuckDB) for the whole stored history.
+TABLE_SCAN_SQL = "select * from weather"
+
+# Reference SQL (DuckDB) for the corrections ordered by place and time.
+SORT_BATCH_SQL = "select * from weather_updates order by latitude, longitude, dt"
+
+# Reference SQL (DuckDB) for the distinct values of each key column.
+DISTINCT_KEYS_SQL = """
+select distinct 'latitude' key_column, latitude::double value from weather_updates
+union all select distinct 'longitude', longitude::double from weather_updates
+union all select distinct 'dt', dt::double from weather_updates
+"""
+
+# Reference SQL (DuckDB) for the row and key counts of the corrections batch.
+BATCH_COUNT_SQL = """
+select count(*) batch_rows, (select count(*) from (select distinct latitude, longitude, dt from weather_updates)) distinct_keys
+from weather_updates
+"""
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)

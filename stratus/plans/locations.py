@@ -24,6 +24,30 @@ select location_id,
 from location_specs
 """
 
+# Reference SQL (DuckDB) for the validity flag of each configured line.
+LOCATION_SOURCE_SQL = """
+select location_id, spec, units, coalesce(spec is not null and split_part(spec, ',', 1) <> '', false) as valid
+from location_specs
+"""
+
+# Reference SQL (DuckDB) for the unit system requested per location.
+NORMALIZE_UNITS_SQL = """
+select location_id, units,
+       case when lower(units) in ('standard', 'metric', 'imperial') then lower(units) else 'standard' end as units_norm
+from location_specs
+"""
+
+# Reference SQL (DuckDB) for the candidate count of each spec.
+GEOCODE_CANDIDATES_SQL = """
+with p as (
+  select location_id, split_part(spec, ',', 1) c, split_part(spec, ',', 2) s, split_part(spec, ',', 3) k
+  from location_specs
+)
+select p.location_id, count(g.place_id) candidates, min(g.place_id) place_id
+from p left join gazetteer g on g.name = p.c and (p.s = '' or g.state = p.s) and (p.k = '' or g.country = p.k)
+group by p.location_id
+"""
+
 # Reference SQL (DuckDB) for the geocoder search text.
 GEOCODE_QUERY_SQL = """
 with p as (

@@ -20,6 +20,23 @@ from stratus.plans import locations
 from stratus.sources import responses as R
 
 REQUEST_UNITS = "metric"
+
+# Reference SQL (DuckDB) for the requests of the window 2024-06-26 .. 2024-06-30,
+# over the resolved locations given as a view ``resolved``.
+REQUEST_GRID_SQL = """
+select r.location_id, r.place_id, r.latitude, r.longitude,
+       cast(epoch(d.day) as bigint) as request_dt, 'metric' as units
+from resolved r,
+     (select unnest(generate_series(date '2024-06-26', date '2024-06-30', interval 1 day)) as day) d
+"""
+
+# Reference SQL (DuckDB) for the stored responses answering each request of the
+# window, over the requests given as a view ``grid``.
+OBSERVATION_LOOKUP_SQL = """
+select distinct g.location_id, g.request_dt, h.response_id, h.fetched_at
+from grid g left join history_responses h
+  on h.lat = g.latitude and h.lon = g.longitude and h.request_dt = g.request_dt and h.units = g.units
+"""
 DEFAULT_BASE_URL = "https://weather.example.invalid"
 
 

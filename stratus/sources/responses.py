@@ -22,7 +22,6 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 from stratus import schemas as S
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT_FIELD, "allowNonNumericNumbers": "true"}
-_NULL_DOUBLE = F.lit(None).cast("double")
 
 # Typed columns produced for the members of ``current``, in output order.
 CURRENT_COLUMNS = [n for n, _ in S.CURRENT_MEMBERS]
@@ -31,7 +30,7 @@ NESTED_COLUMNS = ["weather", "rain", "snow"]
 
 def no_nan(c: Column) -> Column:
     """NaN as null; JSON bodies may carry NaN literals where the store keeps NULL."""
-    return F.nanvl(c, _NULL_DOUBLE)
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def typed_text(text: Column, dtype) -> Column:
