@@ -405,3 +405,43 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "history_responses"),
         path, scratch_path(spark, "replay-work"), YEAR_START, YEAR_END, DAYS,
     ).select(*S.WEATHER_COLUMNS)
+
+
+# ---- streams -------------------------------------------------------------
+
+def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored response streamed through the continuous ingest into a fresh store."""
+    from stratus.streaming import observations
+
+    root = scratch_path(spark, "ingest-stream")
+    observations.start_ingest_stream(
+        spark, data_dir, os.path.join(root, "weather"), os.path.join(root, "quarantine"), os.path.join(root, "_checkpoint")
+    )
+    return observations.stored_observations(spark, os.path.join(root, "weather"))
+
+
+def weather_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections streamed into a copy of the stored history."""
+    from stratus.streaming import updates
+
+    path = _seeded_store(spark, data_dir, "updates-stream")
+    updates.start_updates_stream(spark, data_dir, path, path + "-checkpoint")
+    return updates.merged_history(spark, path)
+
+
+def response_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of distinct responses by requested date and status, kept by a stream."""
+    from stratus.streaming import status
+
+    root = scratch_path(spark, "status-stream")
+    status.start_status_stream(spark, data_dir, os.path.join(root, "reports"), os.path.join(root, "_checkpoint"))
+    return status.current_counts(spark, os.path.join(root, "reports"))
+
+
+# ---- relational store ----------------------------------------------------
+
+def jdbc_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history written to an embedded database table and read back."""
+    from stratus.sources import jdbc
+
+    return jdbc.roundtrip(_t(spark, data_dir, "weather"), jdbc.embedded_url(), "WEATHER", split_column="dt")

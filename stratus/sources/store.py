@@ -35,6 +35,7 @@ from pyspark.errors import AnalysisException
 
 from stratus.functions.time import obs_date_of_epoch
 from stratus.operators import keys as K
+from stratus.operators.ranking import Order, top_per_group
 from stratus.sources import fs
 
 log = logging.getLogger(__name__)
@@ -114,7 +115,14 @@ def replay_pending(spark: SparkSession, path: str) -> int:
     return done
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, match: str = "key", keys: Sequence[str] = KEY) -> dict:
+def upsert(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    match: str = "key",
+    keys: Sequence[str] = KEY,
+    order: Sequence[Order] | None = None,
+) -> dict:
     """Replace stored rows matching the batch and add every batch row.
 
     ``match='key'`` removes stored rows whose key equals a batch row's key as
@@ -122,13 +130,22 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, match: str = "key",
     column occurs anywhere among the batch's values of that column, which
     can also remove rows the batch does not replace.
 
+    With ``order`` (only for ``match='key'``) a key of the batch keeps one
+    row: the first under ``order`` among its stored and its batch rows, so a
+    stale row that arrives late never overwrites a newer stored one, and
+    loading the same batch twice changes nothing.
+
     Creates the store when absent; an empty batch changes nothing. Returns
     the number of batch rows and the dates rewritten.
     """
     if match not in ("key", "per_column"):
         raise ValueError(f"unknown match rule {match!r}")
+    if order is not None and match != "key":
+        raise ValueError("an order applies only to whole-key matching")
     replay_pending(spark, path)
     if not table_exists(spark, path):
+        if order is not None:
+            batch = top_per_group(batch, list(keys), order, [c for c in batch.columns if c not in keys])
         write_new(batch, path)
         return {"status": "created", "dates": None}
     stage = _new_stage(path)
@@ -149,10 +166,15 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, match: str = "key",
         touched = touched | F.col(PARTITION).isNull()
     existing = stored.where(touched)
     batch_rows = staged
+    batch_keys = batch_rows.select(*keys).distinct()
     if match == "key":
-        survivors = existing.join(batch_rows.select(*keys).distinct(), list(keys), "left_anti")
+        survivors = existing.join(batch_keys, list(keys), "left_anti")
     else:
         survivors = K.keep_after_per_column_delete(existing, batch_rows, keys)
+    if order is not None:
+        contenders = K.union_by_name([existing.join(batch_keys, list(keys), "left_semi"), batch_rows])
+        carry = [c for c in contenders.columns if c not in keys]
+        batch_rows = top_per_group(contenders, list(keys), order, carry)
     merged = K.union_by_name([survivors.select(*existing.columns), batch_rows])
     merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(os.path.join(stage, "merged"))
     fs.write_text(spark, os.path.join(stage, "_READY"), "ready\n")
