@@ -71,14 +71,12 @@ def daily_run(
     return store.scan(spark, store_path)
 
 
-def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str, days: int = 4):
-    """Plan the batches of one daily run per date of a period, all at once.
+def replay_cells(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str, days: int = 4) -> DataFrame:
+    """Every request of every daily run of a period with its outcome, in one plan.
 
     A run on date D sees only the responses fetched on D, for requests of
-    D - days .. D. Every run's cells and rows are computed in one plan with
-    the run date as a grouping column; the last run with a row for a key
-    wins, which is what applying the runs in date order leaves in the store.
-    Returns (per-run rows, per-run quarantine, final rows per key).
+    D - days .. D; the run date is one more grouping column of the ordinary
+    request decision, so the whole period costs one scan and one shuffle.
     """
     resolved = locations.geocode_lookup(specs, gazetteer)
     first = _dt.date.fromisoformat(year_start)
@@ -86,7 +84,7 @@ def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame,
     lo = (first - _dt.timedelta(days=days) - _dt.date(1970, 1, 1)).days * 86400
     hi = (last - _dt.date(1970, 1, 1)).days * 86400
     resp = responses.where((F.col("units") == requests.REQUEST_UNITS) & F.col("request_dt").between(lo, hi))
-    resp = R.decode(R.distinct_responses(resp)).withColumn("run_date", F.to_date("fetched_at"))
+    resp = resp.withColumn("run_date", F.to_date("fetched_at"))
     lag = F.datediff(F.col("run_date"), T.obs_date_of_epoch("request_dt"))
     resp = resp.where(
         (lag >= 0) & (lag <= days) & F.col("run_date").between(F.lit(year_start).cast("date"), F.lit(year_end).cast("date"))
@@ -102,16 +100,24 @@ def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame,
         "location_id", "place_id", "latitude", "longitude", "run_date",
         T.midnight_epoch("_day").alias("request_dt"), F.lit(requests.REQUEST_UNITS).alias("units"),
     )
-    cells = requests.decide(
-        requests.match_responses(grid, resp, extra=("run_date",)),
+    return requests.decide(
+        R.decode(requests.match_responses(grid, resp, extra=("run_date",))),
         ["run_date", "location_id", "place_id", "latitude", "longitude", "request_dt"],
     )
+
+
+def replay_outputs(cells: DataFrame, specs: DataFrame, gazetteer: DataFrame):
+    """Per-run rows, per-run quarantine and the final row per key, from the decided cells.
+
+    Within a run a key keeps its latest fetch, then lowest place_id; across
+    runs the last run with a row for a key wins, which is what applying the
+    runs in date order leaves in the store.
+    """
+    resolved = locations.geocode_lookup(specs, gazetteer)
     names = resolved.select("location_id", "city_name", "state_name", "country_code")
-    # Rows of each run: one per key within the run.
     ok_cells = cells.where(F.col("status") == S.STATUS_OK)
     carry = [c for c in ok_cells.columns if c not in I.KEY and c != "status" and c != "run_date"]
     run_rows = top_per_group(ok_cells, ["run_date", *I.KEY], [desc("fetched_at"), desc("response_id"), asc("place_id")], carry)
-    # The last run with a row for a key wins.
     carry_final = [c for c in run_rows.columns if c not in I.KEY]
     final = top_per_group(run_rows, I.KEY, [desc("run_date")], carry_final)
     flat_runs = I.flat_rows(run_rows.join(names, "location_id"), extra=["run_date"])
@@ -121,6 +127,14 @@ def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame,
     return flat_runs, quarantine, final_rows
 
 
+def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str, days: int = 4):
+    """Plan the batches of one daily run per date of a period, all at once.
+
+    Returns (per-run rows, per-run quarantine, final rows per key).
+    """
+    return replay_outputs(replay_cells(specs, gazetteer, responses, year_start, year_end, days), specs, gazetteer)
+
+
 def replay_daily_runs(
     spark: SparkSession,
     specs: DataFrame,
@@ -141,10 +155,16 @@ def replay_daily_runs(
     replays or redoes the same upsert.
     """
     ensure_utc(spark)
-    runs, quarantine, final = replay_batches(specs, gazetteer, responses, year_start, year_end, days)
     root = os.path.join(work_root, "replay")
-    runs.write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "runs"))
-    quarantine.write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "quarantine"))
+    # The decided cells are written once: the three outputs below read them
+    # instead of decoding the responses three times, and a lost executor
+    # never sends the replay back to the response scan.
+    cells_path = os.path.join(root, "cells")
+    replay_cells(specs, gazetteer, responses, year_start, year_end, days).write.mode("overwrite").parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
+    runs, quarantine, final = replay_outputs(cells, specs, gazetteer)
+    runs.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "runs"))
+    quarantine.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "quarantine"))
     final.write.mode("overwrite").parquet(os.path.join(root, "final"))
     staged_final = spark.read.parquet(os.path.join(root, "final"))
     store.upsert(spark, staged_final.select(*S.WEATHER_COLUMNS), store_path, match="key")

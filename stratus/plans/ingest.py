@@ -98,7 +98,7 @@ def write_ingest(result: IngestResult, batch_path: str, rejects_path: str) -> in
 
     seen = Observation("ingest")
     batch = result.batch.withColumn("obs_date", F.to_date("dt_weather")).observe(seen, F.count(F.lit(1)).alias("rows"))
-    batch.sortWithinPartitions(*KEY).write.mode("overwrite").partitionBy("obs_date").parquet(batch_path)
+    batch.hint("rebalance", "obs_date").sortWithinPartitions(*KEY).write.mode("overwrite").partitionBy("obs_date").parquet(batch_path)
     result.rejects.write.mode("overwrite").parquet(rejects_path)
     rows = int(seen.get["rows"])
     log.info("ingest produced %d rows into %s", rows, batch_path)

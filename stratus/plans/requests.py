@@ -112,9 +112,13 @@ def decided_cells(grid: DataFrame, responses: DataFrame, as_of: str, days: int)
     or ``no_response`` when nothing answers it. Both winners come out of one
     aggregation whose partial step runs before the shuffle, so a place that
     is polled many times a day costs one partial row per task.
+
+    Bodies are decoded after the join, so only responses that answer a
+    request are parsed. Re-delivered copies need no separate distinct: they
+    are identical, so they cannot change a winner.
     """
-    resp = R.decode(R.distinct_responses(window_responses(responses, as_of, days)))
-    return decide(match_responses(grid, resp), ["location_id", "place_id", "latitude", "longitude", "request_dt"])
+    matched = match_responses(grid, window_responses(responses, as_of, days))
+    return decide(R.decode(matched), ["location_id", "place_id", "latitude", "longitude", "request_dt"])
 
 
 def decide(matched: DataFrame, cell_cols: list[str]) -> DataFrame:

@@ -71,9 +71,19 @@ def with_partition(batch: DataFrame) -> DataFrame:
     return batch.withColumn(PARTITION, obs_date_of_epoch("dt"))
 
 
+def balanced(df: DataFrame, column: str = PARTITION) -> DataFrame:
+    """Shuffle rows by ``column`` into evenly sized partitions before a partitioned write.
+
+    Adaptive execution merges small partitions, so a small load writes one
+    file per date instead of one per task and date, and splits a date that
+    holds far more rows than the others into several files.
+    """
+    return df.hint("rebalance", column)
+
+
 def write_new(batch: DataFrame, path: str) -> None:
     """Create a store from ``batch``, partitioned by observation date."""
-    with_partition(batch).sortWithinPartitions(PARTITION, *KEY).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    balanced(with_partition(batch)).sortWithinPartitions(PARTITION, *KEY).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
 def create_or_append(spark: SparkSession, batch: DataFrame, path: str) -> str:
@@ -85,7 +95,7 @@ def create_or_append(spark: SparkSession, batch: DataFrame, path: str) -> str:
     if not table_exists(spark, path):
         write_new(batch, path)
         return "created"
-    with_partition(batch).write.mode("append").partitionBy(PARTITION).parquet(path)
+    balanced(with_partition(batch)).write.mode("append").partitionBy(PARTITION).parquet(path)
     return "appended"
 
 
@@ -151,7 +161,7 @@ def upsert(
     stage = _new_stage(path)
     staged_path = os.path.join(stage, "batch")
     partitioned = with_partition(batch)
-    partitioned.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged_path)
+    balanced(partitioned).write.mode("errorifexists").partitionBy(PARTITION).parquet(staged_path)
     staged = spark.read.schema(partitioned.schema).parquet(staged_path)
     dates = [r[0] for r in staged.select(PARTITION).distinct().collect()]
     if not dates:
@@ -176,7 +186,9 @@ def upsert(
         carry = [c for c in contenders.columns if c not in keys]
         batch_rows = top_per_group(contenders, list(keys), order, carry)
     merged = K.union_by_name([survivors.select(*existing.columns), batch_rows])
-    merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(os.path.join(stage, "merged"))
+    balanced(merged).sortWithinPartitions(PARTITION, *keys).write.mode("errorifexists").partitionBy(PARTITION).parquet(
+        os.path.join(stage, "merged")
+    )
     fs.write_text(spark, os.path.join(stage, "_READY"), "ready\n")
     _commit(spark, stage, path)
     fs.remove_own(spark, stage)
@@ -186,7 +198,7 @@ def upsert(
 
 def rewrite(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace a whole store with ``df``, writing it beside the old one first."""
-    with_partition(df).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    balanced(with_partition(df)).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
 def publish_report(spark: SparkSession, df: DataFrame, root: str, name: str, sort_by: Sequence[str] = ()) -> int:
