@@ -110,3 +110,44 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str | Column], order: Se
     """Number the rows of each partition from 1 under ``order``."""
     w = Window.partitionBy(*partition_cols).orderBy(*[o.spark_order() for o in order])
     return df.withColumn(name, F.row_number().over(w))
+
+
+def rank_spread(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Order], name: str = "rn") -> DataFrame:
+    """``row_number`` within groups, for groups that may not fit one task.
+
+    A window puts each group in one task. Here the rows are range-partitioned
+    by (group, order), so a group holding a third of all rows spans many
+    tasks, and sorted within each task. Every row gets its position in its
+    task; a small aggregate per (task, group) gives where the group's run
+    starts in that task and how many of its rows earlier tasks hold, and the
+    rank is the sum of the two. The aggregate has at most one row per task
+    and group; adaptive execution broadcasts it when its measured size
+    allows.
+
+    Task numbers and positions depend on how the rows were split, so the
+    tagged rows are checkpointed to the session's checkpoint folder before
+    they are used twice: a recomputed task can never give a row another
+    position.
+    """
+    from stratus.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    terms = [F.col(c).asc_nulls_first() for c in partition_cols] + [o.spark_order() for o in order]
+    spread = df.repartitionByRange(*terms).sortWithinPartitions(*terms)
+    tagged = spread.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    runs = tagged.groupBy("_task", *partition_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*partition_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    runs = runs.select(
+        F.col("_task").alias("_r_task"),
+        *[F.col(c).alias(f"_r_{i}") for i, c in enumerate(partition_cols)],
+        "_first",
+        "_before",
+    )
+    cond = F.col("_task") == F.col("_r_task")
+    for i, c in enumerate(partition_cols):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{i}"))
+    joined = tagged.join(runs, cond)
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return joined.select(*df.columns, rank.alias(name))

@@ -26,6 +26,8 @@ from stratus.sources import store
 
 log = logging.getLogger(__name__)
 
+NAMES = ["city_name", "state_name", "country_code"]
+
 REPORTS = ("highest_temp", "weather_date_stats")
 
 
@@ -91,37 +93,35 @@ def replay_cells(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, y
     )
     # Requests of every run: each resolved location times each run date times each window date.
     runs = resolved.select(
-        "location_id", "place_id", "latitude", "longitude",
+        "location_id", "place_id", "latitude", "longitude", *NAMES,
         F.explode(T.window_dates(year_end, (last - first).days)).alias("run_date"),
     )
     grid = runs.select(
         "*", F.explode(F.sequence(F.date_sub("run_date", days), F.col("run_date"))).alias("_day")
     ).select(
-        "location_id", "place_id", "latitude", "longitude", "run_date",
+        "location_id", "place_id", "latitude", "longitude", *NAMES, "run_date",
         T.midnight_epoch("_day").alias("request_dt"), F.lit(requests.REQUEST_UNITS).alias("units"),
     )
     return requests.decide(
         R.decode(requests.match_responses(grid, resp, extra=("run_date",))),
-        ["run_date", "location_id", "place_id", "latitude", "longitude", "request_dt"],
+        ["run_date", "location_id", "place_id", "latitude", "longitude", "request_dt", *NAMES],
     )
 
 
-def replay_outputs(cells: DataFrame, specs: DataFrame, gazetteer: DataFrame):
+def replay_outputs(cells: DataFrame, specs: DataFrame):
     """Per-run rows, per-run quarantine and the final row per key, from the decided cells.
 
     Within a run a key keeps its latest fetch, then lowest place_id; across
     runs the last run with a row for a key wins, which is what applying the
     runs in date order leaves in the store.
     """
-    resolved = locations.geocode_lookup(specs, gazetteer)
-    names = resolved.select("location_id", "city_name", "state_name", "country_code")
     ok_cells = cells.where(F.col("status") == S.STATUS_OK)
     carry = [c for c in ok_cells.columns if c not in I.KEY and c != "status" and c != "run_date"]
     run_rows = top_per_group(ok_cells, ["run_date", *I.KEY], [desc("fetched_at"), desc("response_id"), asc("place_id")], carry)
     carry_final = [c for c in run_rows.columns if c not in I.KEY]
     final = top_per_group(run_rows, I.KEY, [desc("run_date")], carry_final)
-    flat_runs = I.flat_rows(run_rows.join(names, "location_id"), extra=["run_date"])
-    final_rows = I.flat_rows(final.join(names, "location_id"))
+    flat_runs = I.flat_rows(run_rows, extra=["run_date"])
+    final_rows = I.flat_rows(final)
     spec_text = specs.select("location_id", "spec")
     quarantine = cells.where(F.col("status") != S.STATUS_OK).join(spec_text, "location_id").select("run_date", *I.REJECT_COLUMNS)
     return flat_runs, quarantine, final_rows
@@ -132,7 +132,7 @@ def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame,
 
     Returns (per-run rows, per-run quarantine, final rows per key).
     """
-    return replay_outputs(replay_cells(specs, gazetteer, responses, year_start, year_end, days), specs, gazetteer)
+    return replay_outputs(replay_cells(specs, gazetteer, responses, year_start, year_end, days), specs)
 
 
 def replay_daily_runs(
@@ -162,7 +162,7 @@ def replay_daily_runs(
     cells_path = os.path.join(root, "cells")
     replay_cells(specs, gazetteer, responses, year_start, year_end, days).write.mode("overwrite").parquet(cells_path)
     cells = spark.read.parquet(cells_path)
-    runs, quarantine, final = replay_outputs(cells, specs, gazetteer)
+    runs, quarantine, final = replay_outputs(cells, specs)
     runs.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "runs"))
     quarantine.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "quarantine"))
     final.write.mode("overwrite").parquet(os.path.join(root, "final"))

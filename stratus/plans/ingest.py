@@ -72,11 +72,10 @@ def ingest(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, as_of:
     if days < 0:
         raise ValueError(f"days must be >= 0, got {days}")
     resolved = locations.geocode_lookup(specs, gazetteer)
-    grid = requests.request_grid(resolved, as_of, days)
-    cells = requests.decided_cells(grid, responses, as_of, days)
-    names = resolved.select("location_id", "city_name", "state_name", "country_code")
-    rows = observation_rows(cells).join(names, "location_id")
-    batch = flat_rows(rows)
+    names = ["city_name", "state_name", "country_code"]
+    grid = requests.request_grid(resolved, as_of, days, carry=names)
+    cells = requests.decided_cells(grid, responses, as_of, days, carry=names)
+    batch = flat_rows(observation_rows(cells))
     spec_text = specs.select("location_id", "spec")
     failed = cells.where(F.col("status") != S.STATUS_OK).join(spec_text, "location_id").select(*REJECT_COLUMNS)
     unresolved = locations.unresolved_locations(specs, gazetteer).select(

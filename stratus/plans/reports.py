@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.time import month_key
-from stratus.operators.ranking import asc, desc, rank_within, top_per_group, top_struct
+from stratus.operators.ranking import asc, desc, rank_spread, top_per_group, top_struct
 
 # Reference SQL (DuckDB) for the monthly hottest reading per city name.
 HIGHEST_TEMP_SQL = """
@@ -213,13 +213,13 @@ def join_hottest_city(weather: DataFrame) -> DataFrame:
 def rank_in_city_month(weather: DataFrame) -> DataFrame:
     """Number the readings of each city name and month, hottest first."""
     df = weather.select("city_name", "latitude", "longitude", "dt_weather", "temp", month_key("dt_weather").alias("month"))
-    return rank_within(df, ["city_name", "month"], [desc("temp"), *_CITY_MONTH])
+    return rank_spread(df, ["city_name", "month"], [desc("temp"), *_CITY_MONTH])
 
 
 def rank_in_timestamp(weather: DataFrame) -> DataFrame:
     """Number the places reporting at each timestamp, hottest first."""
     df = _stamped(weather).select("dt_weather", "city_name", "latitude", "longitude", "temp")
-    return rank_within(df, ["dt_weather"], [desc("temp"), *_TIMESTAMP_TIES])
+    return rank_spread(df, ["dt_weather"], [desc("temp"), *_TIMESTAMP_TIES])
 
 
 def month_key_table(weather: DataFrame) -> DataFrame:

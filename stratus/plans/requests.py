@@ -8,6 +8,8 @@ its coordinates (exact doubles), ``request_dt`` and units are equal.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +54,15 @@ def window_bounds(as_of: str, days: int) -> tuple[int, int]:
     return (start - epoch).days * 86400, (end - epoch).days * 86400
 
 
-def request_grid(resolved: DataFrame, as_of: str, days: int) -> DataFrame:
+def request_grid(resolved: DataFrame, as_of: str, days: int, carry: Sequence[str] = ()) -> DataFrame:
     """Every resolved location paired with every date of the window.
 
     The dates are generated per row with ``explode(sequence(...))``; no join
-    is needed and the grid grows linearly with the locations.
+    is needed and the grid grows linearly with the locations. ``carry``
+    names further columns of ``resolved`` to keep on every request.
     """
     days_col = resolved.select(
-        "location_id", "place_id", "latitude", "longitude", F.explode(T.window_dates(as_of, days)).alias("_day")
+        "location_id", "place_id", "latitude", "longitude", *carry, F.explode(T.window_dates(as_of, days)).alias("_day")
     )
     return days_col.select(
         "location_id",
@@ -68,6 +71,7 @@ def request_grid(resolved: DataFrame, as_of: str, days: int) -> DataFrame:
         "longitude",
         T.midnight_epoch("_day").alias("request_dt"),
         F.lit(REQUEST_UNITS).alias("units"),
+        *carry,
     )
 
 
@@ -104,7 +108,7 @@ def observation_lookup(grid: DataFrame, responses: DataFrame, as_of: str, days:
     return m.select("location_id", "request_dt", "response_id", "fetched_at").distinct()
 
 
-def decided_cells(grid: DataFrame, responses: DataFrame, as_of: str, days: int) -> DataFrame:
+def decided_cells(grid: DataFrame, responses: DataFrame, as_of: str, days: int, carry: Sequence[str] = ()) -> DataFrame:
     """One row per request with its outcome and, when ok, the decoded members.
 
     A request is ok with its latest ok response (``fetched_at``, then
@@ -115,10 +119,12 @@ def decided_cells(grid: DataFrame, responses: DataFrame, as_of: str, days: int)
 
     Bodies are decoded after the join, so only responses that answer a
     request are parsed. Re-delivered copies need no separate distinct: they
-    are identical, so they cannot change a winner.
+    are identical, so they cannot change a winner. ``carry`` names grid
+    columns that depend on the location only; they ride along as grouping
+    columns, so no later join is needed to bring them back.
     """
     matched = match_responses(grid, window_responses(responses, as_of, days))
-    return decide(R.decode(matched), ["location_id", "place_id", "latitude", "longitude", "request_dt"])
+    return decide(R.decode(matched), ["location_id", "place_id", "latitude", "longitude", "request_dt", *carry])
 
 
 def decide(matched: DataFrame, cell_cols: list[str]) -> DataFrame:

@@ -112,3 +112,23 @@ def test_union_by_name_fills_missing_columns(spark):
     got = K.union_by_name([a, b], order=["k", "a", "p"])
     assert got.columns == ["k", "a", "p"]
     assert sorted(got.collect(), key=str) == sorted([Row(k=1, a="x", p=None), Row(k=2, a=None, p=0.5)], key=str)
+
+
+def test_rank_spread_numbers_a_hot_group_across_tasks(spark):
+    """One group holds most rows and repeated rows; ranks must equal a plain sort."""
+    from stratus.operators.ranking import rank_spread
+
+    random.seed(11)
+    rows = [("hot", random.choice([None, 1.0, 2.5, 3.0, float(i % 17)]), i % 50) for i in range(3000)]
+    rows += [("cold", 1.0, 1), ("cold", 1.0, 1), (None, 2.0, 3), ("warm", None, 2)]
+    df = spark.createDataFrame(rows, "g string, temp double, t int").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = sorted(((r["g"], r["temp"], r["t"], r["rn"]) for r in rank_spread(df, ["g"], [desc("temp"), asc("t")]).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = []
+    for g, group in itertools.groupby(sorted(rows, key=lambda r: str(r[0])), key=lambda r: r[0]):
+        ordered = sorted(group, key=lambda r: (_sort_key(r[1], True, True), r[2]))
+        want += [(r[0], r[1], r[2], i + 1) for i, r in enumerate(ordered)]
+    assert got == sorted(want, key=repr)
