@@ -85,3 +85,80 @@ def hourly_count(body):
 def latest(rows: list[dict]) -> dict | None:
     """The row with the latest fetched_at, then the highest response_id."""
     return max(rows, key=lambda r: (r["fetched_at"], r["response_id"]), default=None)
+
+
+class _Int:
+    pass
+
+
+class _Num:
+    pass
+
+
+def json_paths(body) -> set[tuple[str, str]]:
+    """(path, JSON type) pairs of a body that is a JSON object, else an empty set."""
+    if body is None:
+        return set()
+    try:
+        obj = json.loads(body, parse_int=lambda s: _Int(), parse_float=lambda s: _Num(), parse_constant=lambda s: _Num())
+    except ValueError:
+        return set()
+    if not isinstance(obj, dict):
+        return set()
+    out: set[tuple[str, str]] = set()
+
+    def kind(v) -> str:
+        if isinstance(v, dict):
+            return "object"
+        if isinstance(v, list):
+            return "array"
+        if isinstance(v, str):
+            return "string"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, _Int):
+            return "integer"
+        if isinstance(v, _Num):
+            return "number"
+        return "null"
+
+    def walk(value, path):
+        out.add((path, kind(value)))
+        if isinstance(value, dict):
+            for k, v in value.items():
+                walk(v, f"{path}.{k}")
+        elif isinstance(value, list):
+            for v in value:
+                walk(v, f"{path}[]")
+
+    for k, v in obj.items():
+        walk(v, k)
+    return out
+
+
+HOURLY_BIGINT = ("dt", "pressure", "humidity", "clouds", "wind_deg")
+HOURLY_DOUBLE = ("temp", "feels_like", "wind_speed")
+
+
+def hourly_rows(body) -> list[dict]:
+    """One dict per hourly element and weather element, members flattened with the hourly_ prefix."""
+    obj = parse(body)
+    if obj is None or not isinstance(obj.get("hourly"), list):
+        return []
+    rows = []
+    for el in obj["hourly"]:
+        el = el if isinstance(el, dict) else {}
+        base = {
+            "hourly_dt": _bigint(el.get("dt")), "hourly_temp": _number(el.get("temp")),
+            "hourly_feels_like": _number(el.get("feels_like")), "hourly_pressure": _bigint(el.get("pressure")),
+            "hourly_humidity": _bigint(el.get("humidity")), "hourly_clouds": _bigint(el.get("clouds")),
+            "hourly_wind_speed": _number(el.get("wind_speed")), "hourly_wind_deg": _bigint(el.get("wind_deg")),
+        }
+        weather = el.get("weather") if isinstance(el.get("weather"), list) and el.get("weather") else [None]
+        for w in weather:
+            w = w if isinstance(w, dict) else {}
+            rows.append({
+                **base, "hourly_weather_id": _bigint(w.get("id")), "hourly_weather_main": w.get("main"),
+                "hourly_weather_description": w.get("description"), "hourly_weather_icon": w.get("icon"),
+            })
+    return rows
