@@ -86,3 +86,48 @@ def test_status_stream_equals_batch_counts(spark, data_dir, tmp_path):
     assert_same_rows(got, want)
     total = read_table(spark, data_dir, "history_responses").select("response_id").distinct().count()
     assert int(got["responses"].sum()) == total
+
+
+def test_interrupted_load_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    store.write_new(_rows(spark, [(1.0, 1.0, 86400, 1, "old"), (2.0, 2.0, 86400, 1, "keep")]), path)
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    real_commit = store._commit
+    monkeypatch.setattr(store, "_commit", stop)
+    try:
+        store.upsert(spark, _rows(spark, [(1.0, 1.0, 86400, 2, "new")]), path)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(store, "_commit", real_commit)
+    assert store.replay_pending(spark, path) == 1
+    assert sorted(r["v"] for r in store.scan(spark, path).collect()) == ["keep", "new"]
+    assert store.replay_pending(spark, path) == 0
+
+
+def test_empty_batch_changes_nothing_and_loads_are_idempotent(spark, tmp_path):
+    path = str(tmp_path / "store")
+    store.write_new(_rows(spark, [(1.0, 1.0, 86400, 1, "a"), (1.0, 1.0, 86400, 1, "a")]), path)
+    store.upsert(spark, _rows(spark, []), path)
+    assert sorted(r["v"] for r in store.scan(spark, path).collect()) == ["a", "a"]
+    batch = _rows(spark, [(1.0, 1.0, 86400, 2, "b"), (3.0, 3.0, 172800, 2, "c")])
+    store.upsert(spark, batch, path)
+    once = sorted(tuple(r) for r in store.scan(spark, path).collect())
+    store.upsert(spark, batch, path)
+    assert sorted(tuple(r) for r in store.scan(spark, path).collect()) == once
+
+
+def test_missing_store_is_created_and_broken_check_raises(spark, tmp_path):
+    path = str(tmp_path / "absent")
+    assert not store.table_exists(spark, path)
+    store.upsert(spark, _rows(spark, [(1.0, 1.0, 86400, 1, "a")]), path)
+    assert [r["v"] for r in store.scan(spark, path).collect()] == ["a"]
+    not_parquet = tmp_path / "text"
+    not_parquet.mkdir()
+    (not_parquet / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    import pytest
+
+    with pytest.raises(Exception):
+        store.table_exists(spark, str(not_parquet))
