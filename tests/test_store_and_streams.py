@@ -1,5 +1,6 @@
 """The store's ordered upsert and the streams' restart behaviour, on rows built here."""
 
+import json
 import os
 
 import pandas as pd
@@ -131,3 +132,50 @@ def test_missing_store_is_created_and_broken_check_raises(spark, tmp_path):
 
     with pytest.raises(Exception):
         store.table_exists(spark, str(not_parquet))
+
+
+def _body(dt, temp):
+    """A made-up weather response body for the test."""
+    return json.dumps({"lat": 10.0, "lon": 20.0, "current": {"dt": dt, "sunrise": dt + 100, "sunset": dt + 200, "temp": temp,
+                                                            "weather": [{"id": 800, "main": "Clear"}]}})
+
+
+def _responses(rows):
+    ts = pa.timestamp("us")
+    schema = pa.schema([("response_id", pa.int64()), ("lat", pa.float64()), ("lon", pa.float64()), ("request_dt", pa.int64()),
+                        ("units", pa.string()), ("fetched_at", ts), ("http_status", pa.int32()), ("body", pa.string())])
+    frame = pd.DataFrame(rows, columns=schema.names)
+    frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
+    return pa.Table.from_pandas(frame, schema=schema, preserve_index=False)
+
+
+def test_ingest_stream_restart_keeps_latest_fetch_and_quarantines(spark, tmp_path):
+    from stratus.streaming import observations
+
+    data = tmp_path / "data"
+    (data / "history_responses.parquet").mkdir(parents=True)
+    gaz = pa.table({"place_id": pa.array([7, 3], pa.int64()), "name": ["Made Up", "Also Made Up"], "state": [None, "S"],
+                    "country": ["XA", "XB"], "lat": [10.0, 10.0], "lon": [20.0, 20.0],
+                    "local_names": pa.array([None, None], pa.map_(pa.string(), pa.string()))})
+    pq.write_table(gaz, str(data / "gazetteer.parquet"))
+    day1, day2 = 1717200000, 1717286400
+    pq.write_table(_responses([
+        (1, 10.0, 20.0, day1, "metric", "2024-06-02 10:00", 200, _body(day1, 10.0)),
+        (2, 10.0, 20.0, day1, "metric", "2024-06-03 10:00", 200, _body(day1, 12.0)),
+        (3, 10.0, 20.0, day2, "metric", "2024-06-03 11:00", 200, "<html>made up error page</html>"),
+        (9, 10.0, 20.0, day2, "imperial", "2024-06-03 12:00", 200, _body(day2, 99.0)),
+    ]), str(data / "history_responses.parquet" / "part-1.parquet"))
+    root = tmp_path / "out"
+    args = (str(data), str(root / "store"), str(root / "quarantine"), str(root / "ckpt"))
+    observations.start_ingest_stream(spark, *args)
+    pq.write_table(_responses([
+        (4, 10.0, 20.0, day1, "metric", "2024-06-01 09:00", 200, _body(day1, 5.0)),
+        (2, 10.0, 20.0, day1, "metric", "2024-06-03 10:00", 200, _body(day1, 12.0)),
+        (5, 10.0, 20.0, day2, "metric", "2024-06-04 10:00", 200, _body(day2, 15.0)),
+    ]), str(data / "history_responses.parquet" / "part-2.parquet"))
+    observations.start_ingest_stream(spark, *args)
+    observations.start_ingest_stream(spark, *args)
+    got = sorted((r["dt"], r["temp"], r["city_name"], r["state_name"]) for r in observations.stored_observations(spark, args[1]).collect())
+    assert got == [(day1, 12.0, "Also Made Up", "S"), (day2, 15.0, "Also Made Up", "S")]
+    rejected = spark.read.parquet(args[2]).select("response_id", "status").collect()
+    assert [(r["response_id"], r["status"]) for r in rejected] == [(3, "bad_json")]
