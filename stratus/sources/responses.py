@@ -83,10 +83,19 @@ def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; re-deliveries are exact copies of one fetch."""
+    """One row per response_id; re-deliveries are exact copies of one fetch.
+
+    Callers decode and project first and drop copies last, so the shuffle
+    this needs carries the few columns they keep, not the raw bodies.
+    """
     return responses.dropDuplicates(["response_id"])
 
 
+def hourly_text(body: Column) -> Column:
+    """The raw text of a body's top-level ``hourly`` member; null when the body is not a JSON object."""
+    return F.from_json(body, S.BODY_DECODE, _JSON_OPTIONS).getField("hourly")
+
+
 def hourly_count(hourly_json: Column) -> Column:
     """Number of elements of a JSON list given as text, null when it is not a list."""
     items = F.from_json(hourly_json, ArrayType(StringType()))
@@ -95,13 +104,13 @@ def hourly_count(hourly_json: Column) -> Column:
 
 def scan(responses: DataFrame) -> DataFrame:
     """Classify every distinct response and expose the epochs of good ones."""
-    df = decode(distinct_responses(responses), keep_raw=True)
+    df = decode(responses, keep_raw=True)
     ok = F.col("status") == S.STATUS_OK
 
     def only_ok(c: str) -> Column:
         return F.when(ok, F.col(c)).alias(c)
 
-    return df.select(
+    return distinct_responses(df.select(
         "response_id",
         "fetched_at",
         "status",
@@ -110,18 +119,18 @@ def scan(responses: DataFrame) -> DataFrame:
         only_ok("sunset"),
         only_ok("temp"),
         F.when(F.col("status") != S.STATUS_BAD_JSON, hourly_count(F.col("hourly_json"))).alias("hourly_count"),
-    )
+    ))
 
 
 def rejects(responses: DataFrame) -> DataFrame:
     """Responses that cannot be used, with their status and raw body text."""
-    df = decode(distinct_responses(responses))
-    return df.where(F.col("status") != S.STATUS_OK).select(
+    df = decode(responses)
+    return distinct_responses(df.where(F.col("status") != S.STATUS_OK).select(
         "response_id", "lat", "lon", "request_dt", "units", "fetched_at", "http_status", "status", "body"
-    )
+    ))
 
 
 def ok_current(responses: DataFrame) -> DataFrame:
     """The members of ``current`` of every distinct good response, one row each."""
-    df = decode(distinct_responses(responses))
-    return df.where(F.col("status") == S.STATUS_OK).select("response_id", *CURRENT_COLUMNS, *NESTED_COLUMNS)
+    df = decode(responses)
+    return distinct_responses(df.where(F.col("status") == S.STATUS_OK).select("response_id", *CURRENT_COLUMNS, *NESTED_COLUMNS))
