@@ -23,7 +23,7 @@ from stratus.plans import daily, diagnostics, ingest, locations, reports, reques
 from stratus.session import ensure_utc, scratch_path
 from stratus.sources import responses as R
 from stratus.sources import store
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, spread_small_scan
 
 AS_OF = "2024-06-30"
 DAYS = 4
@@ -106,7 +106,8 @@ from weather_updates
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread_small_scan(df) if name == "history_responses" else df
 
 
 def _updates_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,14 @@ def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.scan(_t(spark, data_dir, "history_responses"))
+    """The classified responses, staged once; unusable ones go to a quarantine with their raw text."""
+    path = scratch_path(spark, "response-scan")
+    R.scan(_t(spark, data_dir, "history_responses")).write.parquet(path)
+    staged = spark.read.parquet(path)
+    staged.where(F.col("status") != S.STATUS_OK).select("response_id", "fetched_at", "status", F.col("rejected_body").alias("body")).write.parquet(
+        path + "-quarantine"
+    )
+    return staged.drop("rejected_body")
 
 
 def response_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,9 +192,10 @@ def missing_requests(specs: DataFrame, gazetteer: DataFrame, responses: DataFram
         "place_id", "latitude", "longitude", F.explode(T.window_dates(year_end, days)).alias("_day")
     ).select("place_id", "latitude", "longitude", T.midnight_epoch("_day").alias("request_dt"))
     resp = R.decode(window_responses(responses, year_end, days))
-    good = resp.where(F.col("status") == S.STATUS_OK).select(
-        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "request_dt"
-    ).distinct()
+    answered = resp.groupBy(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "request_dt").agg(
+        F.max(F.col("status") == S.STATUS_OK).alias("_ok")
+    )
+    good = answered.where("_ok").drop("_ok")
     return cells.join(good, ["latitude", "longitude", "request_dt"], "left_anti").select(
         "place_id", "latitude", "longitude", "request_dt"
     )

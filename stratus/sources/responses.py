@@ -50,7 +50,9 @@ def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Add ``status`` and the typed members of ``current`` to a response table.
 
     The typed members are filled for every body whose ``current`` could be
-    read; callers that need them only for good responses filter on status.
+    read. Unused members cost nothing: column pruning removes them. Filter
+    on ``status`` only above an aggregation or a stored copy: Catalyst
+    pushes a filter below this projection by inlining each parse into it.
     ``keep_raw`` keeps the raw ``hourly`` text as ``hourly_json``.
     """
     top = F.from_json(F.col("body"), S.BODY_DECODE, _JSON_OPTIONS)
@@ -103,7 +105,11 @@ def hourly_count(hourly_json: Column) -> Column:
 
 
 def scan(responses: DataFrame) -> DataFrame:
-    """Classify every distinct response and expose the epochs of good ones."""
+    """Classify every distinct response and expose the epochs of good ones.
+
+    ``rejected_body`` keeps the raw text of every unusable body (null for
+    good ones), so rejects can be quarantined from the same pass.
+    """
     df = decode(responses, keep_raw=True)
     ok = F.col("status") == S.STATUS_OK
 
@@ -119,18 +125,11 @@ def scan(responses: DataFrame) -> DataFrame:
         only_ok("sunset"),
         only_ok("temp"),
         F.when(F.col("status") != S.STATUS_BAD_JSON, hourly_count(F.col("hourly_json"))).alias("hourly_count"),
-    ))
-
-
-def rejects(responses: DataFrame) -> DataFrame:
-    """Responses that cannot be used, with their status and raw body text."""
-    df = decode(responses)
-    return distinct_responses(df.where(F.col("status") != S.STATUS_OK).select(
-        "response_id", "lat", "lon", "request_dt", "units", "fetched_at", "http_status", "status", "body"
+        F.when(~ok, F.col("body")).alias("rejected_body"),
     ))
 
 
 def ok_current(responses: DataFrame) -> DataFrame:
     """The members of ``current`` of every distinct good response, one row each."""
-    df = decode(responses)
-    return distinct_responses(df.where(F.col("status") == S.STATUS_OK).select("response_id", *CURRENT_COLUMNS, *NESTED_COLUMNS))
+    df = distinct_responses(decode(responses).select("response_id", "status", *CURRENT_COLUMNS, *NESTED_COLUMNS))
+    return df.where(F.col("status") == S.STATUS_OK).drop("status")
