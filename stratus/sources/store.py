@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 PARTITION = "obs_date"
 KEY = ["latitude", "longitude", "dt"]
 STAGING = "_staging"
+# Folder value Spark writes for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -125,6 +127,22 @@ def replay_pending(spark: SparkSession, path: str) -> int:
     return done
 
 
+def _stored_dates(spark: SparkSession, path: str, dates: Sequence, batch: DataFrame) -> DataFrame:
+    """Stored rows of the given observation dates, reading only their folders.
+
+    Only the touched partitions are listed and their footers merged, so the
+    cost of a load follows the size of the batch, not of the whole history.
+    With no touched date stored yet, the result is empty with the batch's
+    columns.
+    """
+    folders = [os.path.join(path, f"{PARTITION}={NULL_PARTITION if d is None else d}") for d in dates]
+    present = [f for f in folders if fs.is_dir(spark, f)]
+    if not present:
+        return batch.where(F.lit(False))
+    stored = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*present)
+    return stored.withColumn(PARTITION, F.col(PARTITION).cast("date"))
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -168,13 +186,7 @@ def upsert(
         log.info("empty batch: store %s unchanged", path)
         fs.remove_own(spark, stage)
         return {"status": "unchanged", "dates": []}
-    has_null = any(d is None for d in dates)
-    known = [d for d in dates if d is not None]
-    stored = spark.read.option("mergeSchema", "true").parquet(path)
-    touched = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if has_null:
-        touched = touched | F.col(PARTITION).isNull()
-    existing = stored.where(touched)
+    existing = _stored_dates(spark, path, dates, staged)
     batch_rows = staged
     batch_keys = batch_rows.select(*keys).distinct()
     if match == "key":
