@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, exact_dedup, mixing, pii, quality, simhash, token_counts, url_filter
+from stratus.llm import bpe, exact_dedup, mixing, pii, quality, repeats, simhash, token_counts, url_filter
 from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
 
@@ -60,6 +60,12 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, model, "page_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out of every text the passages of 100 bytes that occur earlier."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")

@@ -28,6 +28,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def byte_sums(raw: np.ndarray) -> np.ndarray:
+    """Running sums from which ``range_hash`` takes the hash of any range."""
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum((raw + np.uint64(1)) * _power_tables(len(raw) + 1)[0, : len(raw)], out=sums[1:])
+    return sums
+
+
+def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of the bytes in each range, equal wherever the bytes are."""
+    return (sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word, in order; words are parted by ASCII white space.
 
@@ -46,10 +58,7 @@ def word_hashes(text: str) -> np.ndarray:
         space = np.concatenate(([True], _SPACE[raw]))
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        powers, inverses = _power_tables(len(raw) + 1)
-        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum((raw + np.uint64(1)) * powers[: len(raw)], out=sums[1:])
-        hashes.append((sums[ends] - sums[starts]) * inverses[starts])
+        hashes.append(range_hash(byte_sums(raw), starts, ends))
         at = end
     return mix(np.concatenate(hashes))
 
