@@ -72,14 +72,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     they aim at ``share`` times the words of all documents. One row per source
     and shard comes to the driver; the number of sources is taken to be small.
     """
-    row = F.struct(*[docs[name] for name in docs.columns]).alias("row")
+    own = {name: f"column_{i}" for i, name in enumerate(docs.columns) if name != "mix"}
     sized = docs.select(
         F.col("source").alias("source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SHARDS)).cast("int").alias("shard"),
         F.xxhash64(F.lit(seed), "doc_id").alias("place"),
         F.col("doc_id").alias("id"),
-        row,
+        *[docs[name].alias(held) for name, held in own.items()],
     )
     shards = defaultdict(dict)
     for source, shard, words in sized.groupBy("source", "shard").agg(F.sum("size")).collect():
@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     taken = F.col("rounds") * F.col("size") + overlap(F.lit(0)) + overlap(F.col("ring"))
     mix = F.struct("size", "source_size", "target", taken.alias("taken")).alias("mix")
-    return placed.select(*[F.col("row").getField(name).alias(name) for name in docs.columns if name != "mix"], mix)
+    return placed.select(*[F.col(held).alias(name) for name, held in own.items()], mix)
 
 
 def repeat_documents(docs: DataFrame, **settings: object) -> DataFrame:
