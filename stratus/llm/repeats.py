@@ -4,7 +4,8 @@ A byte goes if a passage of a fixed length that covers it also starts
 earlier: in a document with a smaller id, or further ahead in the same one.
 
 1. Texts are cut into pieces by anchor, so that equal passages meet. A piece
-   that equals an earlier one as a whole is a repeat.
+   that equals an earlier one as a whole is a repeat; most are found before
+   the shuffle, among the texts of one batch.
 2. Pieces that share an anchor but differ are compared by suffix order. The
    Burrows-Wheeler transforms of all pieces are merged: starting from the
    plain texts, each step sorts the merged order stably by the bytes in front
@@ -29,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stratus.llm.anchors import cut_pieces
+from stratus.llm.anchors import Pieces, cut_pieces
+from stratus.llm.words import mix
 
 PASSAGE_BYTES = 100
 MERGED_BYTES = 1 << 21
@@ -37,6 +39,20 @@ MERGED_BYTES = 1 << 21
 END = 0xFF
 #: Stands for a missing id, so that such documents come first.
 NO_ID = -(1 << 63)
+PIECE_COLUMNS = ("anchor", "content", "first", "last")
+SPREAD = 1_000_003
+
+
+def known_repeats(pieces: Pieces, document: np.ndarray) -> np.ndarray:
+    """Which pieces equal one that starts earlier, with the documents numbered in ``document`` by their order."""
+    place = document << 32 | pieces.first
+    order = np.lexsort((place, pieces.content))
+    content, place = pieces.content[order], place[order]
+    opens = np.flatnonzero(np.concatenate(([True], content[1:] != content[:-1])))[: len(content)]
+    earliest = np.repeat(place[opens], np.diff(np.append(opens, len(content))))
+    known = np.zeros(len(content), dtype=bool)
+    known[order] = place != earliest
+    return known
 
 
 def repeated_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +127,21 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = [cut_pieces(content.as_py(), length) for content in batch.column("content")]
-            rows = np.repeat(np.arange(len(pieces)), [len(found.first) for found in pieces])
-            named = {name: batch.column(name).take(pa.array(rows)) for name in ("doc_id", "text_key")}
-            for name in ("anchor", "content", "first", "last"):
-                named[name] = pa.array(np.concatenate([getattr(found, name) for found in pieces] or [rows]))
-            yield pa.RecordBatch.from_pydict(named)
+            found = [cut_pieces(content.as_py(), length) for content in batch.column("content")]
+            if not found:
+                continue
+            rows = np.repeat(np.arange(len(found)), [len(pieces.first) for pieces in found])
+            pieces = Pieces(*(np.concatenate([getattr(own, name) for own in found]) for name in PIECE_COLUMNS))
+            documents = batch.select(["doc_id", "text_key"])
+            rank = documents.to_pandas().groupby(["doc_id", "text_key"]).ngroup().to_numpy()
+            known = known_repeats(pieces, rank[rows])
+            # A repeat found here needs no comparison; a mixed anchor keeps a common one from gathering them all.
+            spread = mix((pieces.content + rows * SPREAD + pieces.first).view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*documents.take(pa.array(rows)).columns, pa.array(np.where(known, spread, pieces.anchor))]
+                + [pa.array(values) for values in (pieces.content, pieces.first, pieces.last, known)],
+                names=["doc_id", "text_key", *PIECE_COLUMNS, "known"],
+            )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
@@ -139,12 +164,13 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         return pd.DataFrame(cut, columns=["n_removed", "n_spans", "kept"])
 
     key = ["doc_id", "text_key"]
-    pieces = texts.mapInArrow(cut, "doc_id long, text_key long, anchor long, content long, first long, last long")
+    pieces = texts.mapInArrow(cut, "doc_id long, text_key long, anchor long, content long, first long, last long, known boolean")
     place = F.struct(*key, "first")
     contents = W.partitionBy("anchor")
+    earliest = F.first(place).over(W.partitionBy("anchor", "content").orderBy(*key, "first"))
     met = pieces.select(
         "*",
-        (F.first(place).over(W.partitionBy("anchor", "content").orderBy(*key, "first")) != place).alias("repeat"),
+        (F.col("known") | (earliest != place)).alias("repeat"),
         (F.min("content").over(contents) != F.max("content").over(contents)).alias("differs"),
     )
     # Both joins below read the same shuffled texts and the same runs.
