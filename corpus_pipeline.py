@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, exact_dedup, mixing, quality, simhash
-from stratus.llm.jobs import QUALITY_THRESHOLD, tokenizer_file
+from stratus.llm.jobs import QUALITY_THRESHOLD, limit_batches, tokenizer_file
 from stratus.session import checkpoint_root, scratch_path
 from stratus.sources.tables import read_table
 
@@ -41,6 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ids as packed 32-bit integers in ``token_ids``, and their number."""
+    limit_batches(spark)
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
     return bpe.encode(docs, vocabulary).withColumn("n_tokens", F.expr("cast(length(token_ids) / 4 as long)"))
 

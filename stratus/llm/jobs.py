@@ -30,8 +30,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand at most 2,000 rows at a time to Python, as whole texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both."""
+    limit_batches(spark)
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(docs, vocabulary).select("doc_id", "token_ids")
@@ -79,6 +85,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every text, and whether they exceed a context of 1,024."""
+    limit_batches(spark)
     merges = token_counts.MergeList.load(tokenizer_file("byte_bpe_50k.json"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, merges).select(
