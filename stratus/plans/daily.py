@@ -51,16 +51,19 @@ def daily_run(
     responses: DataFrame,
     store_path: str,
     work_root: str,
-    as_of: str,
+    as_of: str | None = None,
     days: int = 4,
 ) -> DataFrame:
     """Ingest the window ending at ``as_of``, load it, rebuild the reports.
 
+    Without ``as_of`` the window ends at the current UTC date, read once.
+
     The batch and its quarantine are written under ``work_root/runs/<as_of>``
     before the load, the store is written before the reports, and the stored
     history is returned.
     """
     ensure_utc(spark)
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
     result = I.ingest(specs, gazetteer, responses, as_of, days)
     run_dir = os.path.join(work_root, "runs", as_of)
     batch_path = os.path.join(run_dir, "batch")
@@ -68,9 +71,9 @@ def daily_run(
     I.write_ingest(result, batch_path, rejects_path)
     batch = store.scan(spark, batch_path) if store.table_exists(spark, batch_path) else result.batch.limit(0)
     store.upsert(spark, batch.select(*S.WEATHER_COLUMNS), store_path, match="key")
-    history = store.scan(spark, store_path)
+    history = store.scan(spark, store_path, S.WEATHER)
     refresh_reports(spark, history, os.path.join(work_root, "reports"))
-    return store.scan(spark, store_path)
+    return history
 
 
 def replay_cells(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str, days: int = 4) -> DataFrame:
@@ -102,8 +105,9 @@ def replay_cells(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, y
         "location_id", "place_id", "latitude", "longitude", *NAMES, "run_date",
         T.midnight_epoch("_day").alias("request_dt"), F.lit(requests.REQUEST_UNITS).alias("units"),
     )
+    answers = requests.best_responses(R.decode(resp), [*requests.ANSWER_KEY, "run_date"])
     return requests.decide(
-        R.decode(requests.match_responses(grid, resp, extra=("run_date",))),
+        requests.match_responses(grid, answers, extra=("run_date",)),
         ["run_date", "location_id", "place_id", "latitude", "longitude", "request_dt", *NAMES],
     )
 
@@ -127,14 +131,6 @@ def replay_outputs(cells: DataFrame, specs: DataFrame):
     return flat_runs, quarantine, final_rows
 
 
-def replay_batches(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str, days: int = 4):
-    """Plan the batches of one daily run per date of a period, all at once.
-
-    Returns (per-run rows, per-run quarantine, final rows per key).
-    """
-    return replay_outputs(replay_cells(specs, gazetteer, responses, year_start, year_end, days), specs)
-
-
 def replay_daily_runs(
     spark: SparkSession,
     specs: DataFrame,

@@ -75,6 +75,10 @@ def request_grid(resolved: DataFrame, as_of: str, days: int, carry: Sequence[str
     )
 
 
+ANSWER_KEY = ["lat", "lon", "request_dt", "units"]
+OK_COLUMNS = ["response_id", "fetched_at", *R.CURRENT_COLUMNS, *R.NESTED_COLUMNS]
+
+
 def window_responses(responses: DataFrame, as_of: str, days: int, units: str = REQUEST_UNITS) -> DataFrame:
     """Responses that can answer a request of the window.
 
@@ -113,40 +117,40 @@ def decided_cells(grid: DataFrame, responses: DataFrame, as_of: str, days: int,
 
     A request is ok with its latest ok response (``fetched_at``, then
     ``response_id``); otherwise it takes the status of its latest response,
-    or ``no_response`` when nothing answers it. Both winners come out of one
-    aggregation whose partial step runs before the shuffle, so a place that
-    is polled many times a day costs one partial row per task.
-
-    Bodies are decoded after the join, so only responses that answer a
-    request are parsed. Re-delivered copies need no separate distinct: they
-    are identical, so they cannot change a winner. ``carry`` names grid
-    columns that depend on the location only; they ride along as grouping
-    columns, so no later join is needed to bring them back.
+    or ``no_response`` when nothing answers it.
+
+    Bodies are decoded where they are read and reduced to one row per place
+    and time before the join, so no shuffle carries a body and a place that
+    is polled many times a day costs one partial row per task. Re-delivered
+    copies are identical, so they cannot change a winner. ``carry`` names
+    grid columns that depend on the location only.
     """
-    matched = match_responses(grid, window_responses(responses, as_of, days))
-    return decide(R.decode(matched), ["location_id", "place_id", "latitude", "longitude", "request_dt", *carry])
+    answers = best_responses(R.decode(window_responses(responses, as_of, days)), ANSWER_KEY)
+    return decide(match_responses(grid, answers), ["location_id", "place_id", "latitude", "longitude", "request_dt", *carry])
 
 
-def decide(matched: DataFrame, cell_cols: list[str]) -> DataFrame:
-    """Reduce requests joined to their decoded responses to one row per request."""
+def best_responses(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with its latest ok response in ``_ok`` and its latest response in ``_last``."""
     order = [desc("fetched_at"), desc("response_id")]
-    carry_ok = ["response_id", "fetched_at", *R.CURRENT_COLUMNS, *R.NESTED_COLUMNS]
-    ok = F.col("status") == S.STATUS_OK
-    agg = matched.groupBy(*cell_cols).agg(
-        top_struct(matched, order, carry_ok, where=ok).alias("_ok"),
-        top_struct(matched, order, ["response_id", "status"], where=F.col("response_id").isNotNull()).alias("_last"),
+    return decoded.groupBy(*key).agg(
+        top_struct(decoded, order, OK_COLUMNS, where=F.col("status") == S.STATUS_OK).alias("_ok"),
+        top_struct(decoded, order, ["response_id", "status"], where=F.col("response_id").isNotNull()).alias("_last"),
     )
+
+
+def decide(matched: DataFrame, cell_cols: list[str]) -> DataFrame:
+    """The outcome of each request joined to the best responses for its place and time."""
     status = (
         F.when(F.col("_ok").isNotNull(), F.lit(S.STATUS_OK))
         .when(F.col("_last").isNull(), F.lit(S.STATUS_NO_RESPONSE))
         .otherwise(F.col("_last._p_status"))
     )
     response_id = F.when(F.col("_ok").isNotNull(), F.col("_ok._p_response_id")).otherwise(F.col("_last._p_response_id"))
-    return agg.select(
+    return matched.select(
         *cell_cols,
         status.alias("status"),
         response_id.alias("response_id"),
-        *[F.col(f"_ok._p_{c}").alias(c) for c in carry_ok if c != "response_id"],
+        *[F.col(f"_ok._p_{c}").alias(c) for c in OK_COLUMNS if c != "response_id"],
     )
 
 

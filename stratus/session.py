@@ -21,17 +21,21 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and staged tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only a session without one (a local test) gets a fresh scratch folder.
+    That is ``spark.checkpoint.dir`` or else the folder the session already
+    checkpoints to. Only a local session may have neither; it gets a fresh
+    scratch folder, which other machines could not read.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="stratus-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or current
+    if not folder:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="stratus-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not current:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

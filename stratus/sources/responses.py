@@ -17,11 +17,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from stratus import schemas as S
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT_FIELD, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT_FIELD, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Members that must not be text; from_json would take "NaN" for a number and a quoted object for an object.
+_QUOTED_MEMBER = r'"(current|dt|sunrise|sunset|temp)"\s*:\s*"'
+_ENCLOSED = StructType(
+    [
+        StructField("body", StructType([field for field in S.BODY_DECODE if field.name != S.CORRUPT_FIELD])),
+        StructField(S.CORRUPT_FIELD, StringType()),
+    ]
+)
 
 # Typed columns produced for the members of ``current``, in output order.
 CURRENT_COLUMNS = [n for n, _ in S.CURRENT_MEMBERS]
@@ -55,13 +63,15 @@ def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     pushes a filter below this projection by inlining each parse into it.
     ``keep_raw`` keeps the raw ``hourly`` text as ``hourly_json``.
     """
-    top = F.from_json(F.col("body"), S.BODY_DECODE, _JSON_OPTIONS)
-    df = responses.withColumn("_top", top)
+    # As a member of another object, a body with anything after its end is malformed.
+    marked = F.regexp_replace("body", _QUOTED_MEMBER, '"$1":"text ')
+    enclosed = F.concat(F.lit('{"body":'), marked, F.lit("}"))
+    df = responses.withColumn("_all", F.from_json(enclosed, _ENCLOSED, _JSON_OPTIONS)).withColumn("_top", F.col("_all.body"))
     current_text = F.col("_top.current")
     current_is_object = F.coalesce(F.ltrim(current_text).startswith("{"), F.lit(False))
     df = df.withColumn("_cur", F.when(current_is_object, F.from_json(current_text, S.CURRENT_DECODE, _JSON_OPTIONS)))
     status = (
-        F.when(F.col("body").isNull() | F.col("_top").isNull() | F.col(f"_top.{S.CORRUPT_FIELD}").isNotNull(), S.STATUS_BAD_JSON)
+        F.when(F.col("body").isNull() | F.col("_top").isNull() | F.col(f"_all.{S.CORRUPT_FIELD}").isNotNull(), S.STATUS_BAD_JSON)
         .when(~current_is_object, S.STATUS_NO_CURRENT)
         .when(F.col(f"_cur.{S.CORRUPT_FIELD}").isNotNull(), S.STATUS_BAD_JSON)
         .when(F.col("_cur.dt").isNull(), S.STATUS_NO_DT)

@@ -32,6 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from stratus.functions.time import obs_date_of_epoch
 from stratus.operators import keys as K
@@ -50,21 +51,27 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table exists at ``path``.
 
-    Only "path not found" means absent; any other failure of the check
-    raises, so a broken check is never taken as an empty store.
+    A missing folder or one without data files means absent; any other
+    failure of the check raises, so a broken check is never taken as an
+    empty store.
     """
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
 
 
-def scan(spark: SparkSession, path: str) -> DataFrame:
+def scan(spark: SparkSession, path: str, absent: StructType | None = None) -> DataFrame:
     """Every stored row with the merged schema of all files; the storage-only
-    partition column is not returned."""
+    partition column is not returned.
+
+    With the schema ``absent``, a store that nothing was loaded into yet is an empty table.
+    """
+    if absent is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], absent)
     df = spark.read.option("mergeSchema", "true").parquet(path)
     return df.drop(PARTITION) if PARTITION in df.columns else df
 
@@ -91,14 +98,14 @@ def write_new(batch: DataFrame, path: str) -> None:
 def create_or_append(spark: SparkSession, batch: DataFrame, path: str) -> str:
     """Create the store from the batch when absent, else append every batch row.
 
+    An interrupted load is finished first, so that it cannot undo this one.
     A batch with new columns widens the schema: readers merge the schemas of
     all files. Returns 'created' or 'appended'.
     """
-    if not table_exists(spark, path):
-        write_new(batch, path)
-        return "created"
+    replay_pending(spark, path)
+    outcome = "appended" if table_exists(spark, path) else "created"
     balanced(with_partition(batch)).write.mode("append").partitionBy(PARTITION).parquet(path)
-    return "appended"
+    return outcome
 
 
 def _new_stage(path: str) -> str:
@@ -163,7 +170,8 @@ def upsert(
     stale row that arrives late never overwrites a newer stored one, and
     loading the same batch twice changes nothing.
 
-    Creates the store when absent; an empty batch changes nothing. Returns
+    Creates the store when absent, by the same staged commit; an empty batch
+    changes nothing and creates nothing. Returns
     the number of batch rows and the dates rewritten.
     """
     if match not in ("key", "per_column"):
@@ -171,11 +179,7 @@ def upsert(
     if order is not None and match != "key":
         raise ValueError("an order applies only to whole-key matching")
     replay_pending(spark, path)
-    if not table_exists(spark, path):
-        if order is not None:
-            batch = top_per_group(batch, list(keys), order, [c for c in batch.columns if c not in keys])
-        write_new(batch, path)
-        return {"status": "created", "dates": None}
+    status = "upserted" if table_exists(spark, path) else "created"
     stage = _new_stage(path)
     staged_path = os.path.join(stage, "batch")
     partitioned = with_partition(batch)
@@ -205,7 +209,7 @@ def upsert(
     _commit(spark, stage, path)
     fs.remove_own(spark, stage)
     log.info("upserted batch into %s, rewrote %d dates", path, len(dates))
-    return {"status": "upserted", "dates": sorted(str(d) for d in dates)}
+    return {"status": status, "dates": sorted(str(d) for d in dates)}
 
 
 def rewrite(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -216,19 +220,14 @@ def rewrite(spark: SparkSession, df: DataFrame, path: str) -> None:
 def publish_report(spark: SparkSession, df: DataFrame, root: str, name: str, sort_by: Sequence[str] = ()) -> int:
     """Write a new version of report ``name`` and switch readers to it.
 
-    Returns the number of rows written, observed during the write.
+    Returns the number of rows in the written files.
     """
-    from pyspark.sql import Observation
-
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = os.path.join(root, name, version)
-    obs = Observation(f"report_{name}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if sort_by:
-        out = out.orderBy(*sort_by)
+    out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(target)
     fs.write_text(spark, os.path.join(root, name, "_CURRENT"), version + "\n")
-    return int(obs.get["rows"])
+    return spark.read.parquet(target).count()
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:

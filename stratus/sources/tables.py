@@ -32,14 +32,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(data_dir, name))
-
-
-def spread_small_scan(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A large table comes in many splits and is returned unchanged. A small
-    file of heavy rows (JSON bodies) may be a single split, and every
-    parse would run in one task; a round-robin repartition spreads it.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -121,3 +121,36 @@ def test_negative_window_is_refused(spark, data_dir):
 
     with pytest.raises(ValueError):
         ingest.ingest(*(read_table(spark, data_dir, t) for t in ("location_specs", "gazetteer", "history_responses")), "2024-06-30", -1)
+
+
+def test_bodies_that_are_not_one_json_object_are_rejected(spark):
+    from stratus.sources.responses import decode
+
+    current = '{"dt":1,"sunrise":1,"sunset":2,"temp":%s}'
+    good = '{"lat":1,"current":' + current % "3.5" + "}"
+    # Bodies corrupted on purpose.
+    bodies = {
+        good: "ok",
+        good + " \n": "ok",
+        good.replace("3.5", "NaN"): "ok",
+        good + " trailing": "bad_json",
+        good + good: "bad_json",
+        good.replace('"', "'"): "bad_json",
+        good.replace("3.5", '"NaN"'): "bad_json",
+        '{"lat":1,"current":"' + (current % "3.5").replace('"', '\\"') + '"}': "no_current",
+        good[:-1]: "bad_json",
+        "[1]": "bad_json",
+        "null": "bad_json",
+    }
+    rows = decode(spark.createDataFrame([(body,) for body in bodies], "body string")).select("body", "status").collect()
+    assert {row["body"]: row["status"] for row in rows} == bodies
+
+
+def test_no_shuffle_of_the_ingest_carries_a_body(spark, data_dir):
+    plan = jobs.weather_ingest(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        if "Join" in line or "Repartition" in line:
+            assert "body" not in line
+    physical = jobs.response_status(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    above_join = physical[: physical.index("from_json")]
+    assert "Join" in above_join and "body#" not in above_join[: above_join.rindex("Exchange")]
