@@ -41,6 +41,7 @@ END = 0xFF
 NO_ID = -(1 << 63)
 PIECE_COLUMNS = ("anchor", "content", "first", "last")
 SPREAD = 1_000_003
+SMALL_ANCHORS = (1 << 24) - 1
 
 
 def known_repeats(pieces: Pieces, document: np.ndarray) -> np.ndarray:
@@ -135,8 +136,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             documents = batch.select(["doc_id", "text_key"])
             rank = documents.to_pandas().groupby(["doc_id", "text_key"]).ngroup().to_numpy()
             known = known_repeats(pieces, rank[rows])
-            # A repeat found here needs no comparison; a mixed anchor keeps a common one from gathering them all.
-            spread = mix((pieces.content + rows * SPREAD + pieces.first).view(np.uint64)).view(np.int64)
+            # A repeat found here needs no comparison; it gets one of many small anchors, so that a common one gathers few.
+            spread = mix((pieces.content + rows * SPREAD + pieces.first).view(np.uint64)).view(np.int64) & SMALL_ANCHORS
+            pieces.content[known] = 0
             yield pa.RecordBatch.from_arrays(
                 [*documents.take(pa.array(rows)).columns, pa.array(np.where(known, spread, pieces.anchor))]
                 + [pa.array(values) for values in (pieces.content, pieces.first, pieces.last, known)],
