@@ -131,6 +131,12 @@ def highest_temp_nulls_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.highest_temp(_t(spark, data_dir, "weather"), nulls_first=True)
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corrections change in the monthly hottest readings."""
+    before, after = _t(spark, data_dir, "weather"), upsert(spark, data_dir)
+    return reports.report_changes(reports.highest_temp(before), reports.highest_temp(after))
+
+
 def highest_temp_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.highest_temp_by_place(_t(spark, data_dir, "weather"))
 
@@ -254,6 +260,19 @@ def hourly_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.hourly_observations(_t(spark, data_dir, "history_responses"))
 
 
+def hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly readings of every place, written as a table of their own and read back."""
+    path = scratch_path(spark, "hourly-history")
+    places = locations.places_by_coordinates(_t(spark, data_dir, "gazetteer"))
+    diagnostics.hourly_history(_t(spark, data_dir, "history_responses"), places).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history checked against the rows the responses of the year give."""
+    return diagnostics.store_audit(_t(spark, data_dir, "weather"), weather_backfill(spark, data_dir))
+
+
 # ---- flattening ----------------------------------------------------------
 
 def extract_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +378,9 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per key of the stored history, written as the new store and read back."""
-    path = scratch_path(spark, "weather-deduped")
-    store.rewrite(spark, K.any_per_key(_t(spark, data_dir, "weather"), KEY), path)
+    """The stored history after its repeated keys were reduced to one row each, in place."""
+    path = _seeded_store(spark, data_dir, "weather-deduped")
+    store.remove_repeats(spark, path)
     return store.scan(spark, path).select(*S.WEATHER_COLUMNS)
 
 
@@ -399,10 +418,19 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily_run(spark, data_dir, AS_OF)
+
+
+def weather_run_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run of the five dates up to the current UTC date."""
+    return _daily_run(spark, data_dir, None)
+
+
+def _daily_run(spark: SparkSession, data_dir: str, as_of: str | None) -> DataFrame:
     path = _seeded_store(spark, data_dir, "weather-daily")
     return daily.daily_run(
         spark, _t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "history_responses"),
-        path, scratch_path(spark, "daily-work"), AS_OF, DAYS,
+        path, scratch_path(spark, "daily-work"), as_of, DAYS,
     ).select(*S.WEATHER_COLUMNS)
 
 
@@ -427,6 +455,16 @@ def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.stored_observations(spark, os.path.join(root, "weather"))
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the continuous ingest rejects of all stored responses, with the reason and the raw text."""
+    from stratus.streaming import observations
+
+    root = scratch_path(spark, "ingest-stream")
+    quarantine = os.path.join(root, "quarantine")
+    observations.start_ingest_stream(spark, data_dir, os.path.join(root, "weather"), quarantine, os.path.join(root, "_checkpoint"))
+    return observations.rejected_responses(spark, quarantine)
+
+
 def weather_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections streamed into a copy of the stored history."""
     from stratus.streaming import updates

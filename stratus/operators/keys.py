@@ -60,9 +60,15 @@ def key_flags(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple
 
 
 def delete_matching_per_column(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows removed by a delete that matches every key column separately."""
-    flagged, cond = key_flags(target, batch, keys)
-    return flagged.where(cond).select(*target.columns)
+    """Target rows removed by a delete that matches every key column separately.
+
+    One semi-join per column, the last key column first: put the one there
+    that leaves the fewest rows for the other joins.
+    """
+    out = target
+    for k in reversed(keys):
+        out = out.join(batch.select(k).distinct(), k, "left_semi")
+    return out.select(*target.columns)
 
 
 def keep_after_per_column_delete(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

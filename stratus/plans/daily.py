@@ -28,8 +28,6 @@ log = logging.getLogger(__name__)
 
 NAMES = ["city_name", "state_name", "country_code"]
 
-REPORTS = ("highest_temp", "weather_date_stats")
-
 
 def refresh_reports(spark: SparkSession, weather: DataFrame, reports_root: str) -> DataFrame:
     """Republish both reports from the whole history; returns (report, row_count)."""
@@ -64,6 +62,7 @@ def daily_run(
     """
     ensure_utc(spark)
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
+    log.info("daily run for %s to %s", _dt.date.fromisoformat(as_of) - _dt.timedelta(days=days), as_of)
     result = I.ingest(specs, gazetteer, responses, as_of, days)
     run_dir = os.path.join(work_root, "runs", as_of)
     batch_path = os.path.join(run_dir, "batch")

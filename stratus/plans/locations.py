@@ -98,8 +98,14 @@ def normalize_units(specs: DataFrame) -> DataFrame:
 
 
 def _candidates(specs: DataFrame, gazetteer: DataFrame, how: str) -> DataFrame:
+    """Specs joined to the gazetteer's distinct names, each with its number of places and the first of them.
+
+    Places that share name, state and country are one candidate, so a common
+    name does not pair every spec with every place.
+    """
     p = parse_location(specs).alias("p")
-    g = gazetteer.alias("g")
+    first = F.min(F.struct("place_id", "lat", "lon")).alias("first")
+    g = gazetteer.groupBy("name", "state", "country").agg(first, F.count(F.lit(1)).alias("places")).alias("g")
     cond = (
         (F.col("g.name") == F.col("p.city"))
         & ((F.col("p.state") == "") | (F.col("g.state") == F.col("p.state")))
@@ -116,7 +122,7 @@ def geocode_lookup(specs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     candidates costs one partial row per task.
     """
     m = _candidates(specs, gazetteer, "inner")
-    best = F.min(F.struct("g.place_id", "g.name", "g.state", "g.country", "g.lat", "g.lon")).alias("b")
+    best = F.min(F.struct("g.first.place_id", "g.name", "g.state", "g.country", "g.first.lat", "g.first.lon")).alias("b")
     return m.groupBy(F.col("p.location_id").alias("location_id")).agg(best).select(
         "location_id",
         F.col("b.place_id").alias("place_id"),
@@ -138,5 +144,17 @@ def geocode_candidates(specs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """How many places each spec could mean, and the one it resolves to."""
     m = _candidates(specs, gazetteer, "left")
     return m.groupBy(F.col("p.location_id").alias("location_id")).agg(
-        F.count("g.place_id").alias("candidates"), F.min("g.place_id").alias("place_id")
+        F.coalesce(F.sum("g.places"), F.lit(0)).alias("candidates"), F.min("g.first.place_id").alias("place_id")
+    )
+
+
+def places_by_coordinates(gazetteer: DataFrame) -> DataFrame:
+    """One place per exact coordinate pair: the one with the lowest place_id."""
+    best = F.min(F.struct("place_id", "name", "state", "country")).alias("p")
+    return gazetteer.groupBy("lat", "lon").agg(best).select(
+        "lat",
+        "lon",
+        F.col("p.name").alias("city_name"),
+        F.coalesce(F.col("p.state"), F.lit("")).alias("state_name"),
+        F.col("p.country").alias("country_code"),
     )

@@ -128,6 +128,19 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy("city_name", "dt_weather")
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cities and months whose hottest reading differs between two versions of ``highest_temp``."""
+
+    def version(report: DataFrame, name: str) -> DataFrame:
+        return report.select(
+            "city_name", month_key("dt_weather").alias("month"), *[F.col(c).alias(f"{name}_{c}") for c in ("dt_weather", "temp")]
+        )
+
+    both = version(before, "old").join(version(after, "new"), ["city_name", "month"], "full")
+    same = F.col("old_dt_weather").eqNullSafe(F.col("new_dt_weather")) & F.col("old_temp").eqNullSafe(F.col("new_temp"))
+    return both.where(~same)
+
+
 def highest_temp_by_place(weather: DataFrame) -> DataFrame:
     """Hottest reading per place (name, country and coordinates) and month."""
     df = _month_bucket(weather)

@@ -54,6 +54,12 @@ def _precipitation(text: Column) -> Column:
     return F.when(parsed.isNotNull(), F.struct(no_nan(parsed.getField("1h")).alias("1h")))
 
 
+def _enclosed(body: Column) -> Column:
+    """The top level of a body as a member of another object, where anything after the body's end is malformed."""
+    marked = F.regexp_replace(body, _QUOTED_MEMBER, '"$1":"text ')
+    return F.from_json(F.concat(F.lit('{"body":'), marked, F.lit("}")), _ENCLOSED, _JSON_OPTIONS)
+
+
 def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Add ``status`` and the typed members of ``current`` to a response table.
 
@@ -63,10 +69,7 @@ def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     pushes a filter below this projection by inlining each parse into it.
     ``keep_raw`` keeps the raw ``hourly`` text as ``hourly_json``.
     """
-    # As a member of another object, a body with anything after its end is malformed.
-    marked = F.regexp_replace("body", _QUOTED_MEMBER, '"$1":"text ')
-    enclosed = F.concat(F.lit('{"body":'), marked, F.lit("}"))
-    df = responses.withColumn("_all", F.from_json(enclosed, _ENCLOSED, _JSON_OPTIONS)).withColumn("_top", F.col("_all.body"))
+    df = responses.withColumn("_all", _enclosed(F.col("body"))).withColumn("_top", F.col("_all.body"))
     current_text = F.col("_top.current")
     current_is_object = F.coalesce(F.ltrim(current_text).startswith("{"), F.lit(False))
     df = df.withColumn("_cur", F.when(current_is_object, F.from_json(current_text, S.CURRENT_DECODE, _JSON_OPTIONS)))
@@ -108,6 +111,12 @@ def hourly_text(body: Column) -> Column:
     return F.from_json(body, S.BODY_DECODE, _JSON_OPTIONS).getField("hourly")
 
 
+def strict_hourly_text(body: Column) -> Column:
+    """Like ``hourly_text``, and null when anything follows the object."""
+    decoded = _enclosed(body)
+    return F.when(decoded.getField(S.CORRUPT_FIELD).isNull(), decoded.getField("body").getField("hourly"))
+
+
 def hourly_count(hourly_json: Column) -> Column:
     """Number of elements of a JSON list given as text, null when it is not a list."""
     items = F.from_json(hourly_json, ArrayType(StringType()))

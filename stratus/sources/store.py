@@ -150,6 +150,15 @@ def _stored_dates(spark: SparkSession, path: str, dates: Sequence, batch: DataFr
     return stored.withColumn(PARTITION, F.col(PARTITION).cast("date"))
 
 
+def _replace_dates(spark: SparkSession, rows: DataFrame, stage: str, path: str) -> None:
+    """Stage ``rows``, put them in place of everything stored for their dates, and remove the stage."""
+    merged = balanced(rows).sortWithinPartitions(PARTITION, *KEY)
+    merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(os.path.join(stage, "merged"))
+    fs.write_text(spark, os.path.join(stage, "_READY"), "ready\n")
+    _commit(spark, stage, path)
+    fs.remove_own(spark, stage)
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -171,8 +180,8 @@ def upsert(
     loading the same batch twice changes nothing.
 
     Creates the store when absent, by the same staged commit; an empty batch
-    changes nothing and creates nothing. Returns
-    the number of batch rows and the dates rewritten.
+    changes nothing and creates nothing. Returns the outcome and the dates
+    rewritten.
     """
     if match not in ("key", "per_column"):
         raise ValueError(f"unknown match rule {match!r}")
@@ -202,19 +211,15 @@ def upsert(
         carry = [c for c in contenders.columns if c not in keys]
         batch_rows = top_per_group(contenders, list(keys), order, carry)
     merged = K.union_by_name([survivors.select(*existing.columns), batch_rows])
-    balanced(merged).sortWithinPartitions(PARTITION, *keys).write.mode("errorifexists").partitionBy(PARTITION).parquet(
-        os.path.join(stage, "merged")
-    )
-    fs.write_text(spark, os.path.join(stage, "_READY"), "ready\n")
-    _commit(spark, stage, path)
-    fs.remove_own(spark, stage)
+    _replace_dates(spark, merged, stage, path)
     log.info("upserted batch into %s, rewrote %d dates", path, len(dates))
     return {"status": status, "dates": sorted(str(d) for d in dates)}
 
 
-def rewrite(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace a whole store with ``df``, writing it beside the old one first."""
-    balanced(with_partition(df)).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+def remove_repeats(spark: SparkSession, path: str, keys: Sequence[str] = KEY) -> None:
+    """Leave one stored row per key, by the same staged commit as a load."""
+    replay_pending(spark, path)
+    _replace_dates(spark, with_partition(K.any_per_key(scan(spark, path), keys)), _new_stage(path), path)
 
 
 def publish_report(spark: SparkSession, df: DataFrame, root: str, name: str, sort_by: Sequence[str] = ()) -> int:

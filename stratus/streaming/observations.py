@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas as S
 from stratus.operators.ranking import desc
+from stratus.plans import locations
 from stratus.plans.ingest import flat_rows
 from stratus.session import ensure_utc
 from stratus.sources import responses as R
@@ -26,21 +27,8 @@ from stratus.sources import store
 from stratus.sources.tables import read_table
 from stratus.streaming.runs import drain, table_stream
 
-STATUS_NO_PLACE = "no_place"
 LATEST_FETCH = [desc("fetched_at"), desc("response_id")]
-REJECT_COLUMNS = ["response_id", "lat", "lon", "request_dt", "units", "fetched_at", "http_status", "status"]
-
-
-def places_by_coordinates(gazetteer: DataFrame) -> DataFrame:
-    """One place per exact coordinate pair: the one with the lowest place_id."""
-    best = F.min(F.struct("place_id", "name", "state", "country")).alias("p")
-    return gazetteer.groupBy("lat", "lon").agg(best).select(
-        "lat",
-        "lon",
-        F.col("p.name").alias("city_name"),
-        F.coalesce(F.col("p.state"), F.lit("")).alias("state_name"),
-        F.col("p.country").alias("country_code"),
-    )
+REJECT_COLUMNS = ["response_id", "lat", "lon", "request_dt", "fetched_at", "http_status", "status", "body"]
 
 
 def classify(responses: DataFrame, units: str = "metric") -> DataFrame:
@@ -49,9 +37,9 @@ def classify(responses: DataFrame, units: str = "metric") -> DataFrame:
 
 
 def locate(decoded: DataFrame, places: DataFrame) -> DataFrame:
-    """Attach the place of each response; a response of no place gets status no_place."""
+    """Attach the place of each response; a usable response of no place is unresolved."""
     located = decoded.join(places, ["lat", "lon"], "left")
-    status = F.when((F.col("status") == S.STATUS_OK) & F.col("city_name").isNull(), F.lit(STATUS_NO_PLACE)).otherwise(
+    status = F.when((F.col("status") == S.STATUS_OK) & F.col("city_name").isNull(), F.lit(S.STATUS_UNRESOLVED)).otherwise(
         F.col("status")
     )
     return located.withColumn("status", status)
@@ -76,7 +64,7 @@ def start_ingest_stream(spark: SparkSession, data_dir: str, store_path: str, qua
                         files_per_batch: int = 64) -> None:
     """Process every response file present now; resumable on the same checkpoint."""
     ensure_utc(spark)
-    places = places_by_coordinates(read_table(spark, data_dir, "gazetteer"))
+    places = locations.places_by_coordinates(read_table(spark, data_dir, "gazetteer"))
     decoded = classify(table_stream(spark, data_dir, "history_responses", S.HISTORY_RESPONSES, files_per_batch))
     writer = decoded.writeStream.foreachBatch(
         lambda df, batch_id: load_batch(spark, df, places, store_path, quarantine_path, batch_id)
@@ -87,3 +75,8 @@ def start_ingest_stream(spark: SparkSession, data_dir: str, store_path: str, qua
 def stored_observations(spark: SparkSession, store_path: str) -> DataFrame:
     """The store's rows in the flat observation layout, bookkeeping columns dropped."""
     return store.scan(spark, store_path).select(*S.WEATHER_COLUMNS)
+
+
+def rejected_responses(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine's rows, one per response however often it was delivered."""
+    return spark.read.parquet(quarantine_path).select(*REJECT_COLUMNS).dropDuplicates(["response_id"])

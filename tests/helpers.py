@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -19,7 +20,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _cell(v) -> str:
+def _cell(v, digits: int | None = None) -> str:
     if v is None or v is pd.NaT:
         return "None"
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
@@ -36,19 +37,20 @@ def _cell(v) -> str:
             f = float(v)
         except (TypeError, ValueError):
             return str(v)
-        return str(int(f)) if f.is_integer() else repr(round(f, 6))
+        return str(int(f)) if f.is_integer() else repr(f if digits is None else round(f, digits))
     return str(v)
 
 
-def canonical(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.astype(object).map(_cell)
-    return out.sort_values(list(out.columns)).reset_index(drop=True)
+def canonical(df: pd.DataFrame, sort: bool = True) -> pd.DataFrame:
+    """Every value as text: numbers exactly, averages (``avg_...``) to six decimals as their sums may be rounded."""
+    out = df.astype(object)
+    for name in out.columns:
+        digits = 6 if str(name).startswith("avg_") else None
+        out[name] = [_cell(value, digits) for value in out[name]]
+    return out.sort_values(list(out.columns)).reset_index(drop=True) if sort else out
 
 
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
     assert list(got.columns) == list(want.columns)
-    g, w = canonical(got), canonical(want)
-    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
-    diff = g.merge(w, how="outer", indicator=True)
-    bad = diff[diff["_merge"] != "both"]
-    assert bad.empty, bad.head(10).to_string()
+    g, w = (Counter(canonical(df, sort=False).itertuples(index=False, name=None)) for df in (got, want))
+    assert g == w, f"unexpected: {list((g - w).items())[:5]}; missing: {list((w - g).items())[:5]}"
