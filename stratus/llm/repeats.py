@@ -11,7 +11,9 @@ earlier: in a document with a smaller id, or further ahead in the same one.
    plain texts, each step sorts the merged order stably by the bytes in front
    of its suffixes. After each step, neighbours with a common prefix of the
    length reached form an interval; suffixes alone in theirs leave. What is
-   left at the passage length are the repeated passages.
+   left at the passage length are the repeated passages. Where very many
+   pieces share an anchor, such as a common phrase, they are not gathered;
+   each of their passages is matched by its own hash instead.
 3. The repeats of a document are joined to its text and cut out.
 
 Null and empty texts have nothing to remove. Rows that share an id but not
@@ -31,10 +33,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stratus.llm.anchors import Pieces, cut_pieces
-from stratus.llm.words import mix
+from stratus.llm.words import byte_sums, mix, range_hash
 
 PASSAGE_BYTES = 100
 MERGED_BYTES = 1 << 21
+#: Up to this many pieces with one anchor are compared in one task.
+CROWD = 500
 #: Ends each piece; the byte never occurs in UTF-8.
 END = 0xFF
 #: Stands for a missing id, so that such documents come first.
@@ -56,6 +60,33 @@ def known_repeats(pieces: Pieces, document: np.ndarray) -> np.ndarray:
     return known
 
 
+def spread_known(known: np.ndarray, anchor: np.ndarray, pieces: Pieces, row: np.ndarray) -> np.ndarray:
+    """The anchors, but for known repeats one of many small numbers, so that a common one gathers few rows."""
+    small = mix((pieces.content + row * SPREAD + pieces.first).view(np.uint64)).view(np.int64) & SMALL_ANCHORS
+    return np.where(known, small, anchor)
+
+
+def single_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Every passage of ``pieces`` with a hash of it and its piece's anchor in ``passage``.
+
+    A passage that equals an earlier one among them is ``known`` to be a repeat.
+    """
+    hashes = []
+    for piece in pieces["piece"]:
+        sums = byte_sums(np.frombuffer(piece, np.uint8))
+        starts = np.arange(len(piece) - length + 1)
+        hashes.append(range_hash(sums, starts, starts + length))
+    counts = np.array([len(own) for own in hashes], dtype=np.int64)
+    row = np.repeat(np.arange(len(pieces)), counts)
+    first = pieces["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    passage = mix(np.concatenate(hashes) ^ mix(pieces["anchor"].to_numpy().view(np.uint64))[row]).view(np.int64)
+    document = pieces.groupby(["doc_id", "text_key"]).ngroup().to_numpy()[row]
+    single = Pieces(passage, passage, first, first)
+    known = known_repeats(single, document)
+    found = pieces[["doc_id", "text_key"]].iloc[row].reset_index(drop=True)
+    return found.assign(first=first, passage=spread_known(known, passage, single, row), known=known)
+
+
 def repeated_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where passages start that occur more than once in ``text``, and a number for each passage.
 
@@ -136,11 +167,10 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             documents = batch.select(["doc_id", "text_key"])
             rank = documents.to_pandas().groupby(["doc_id", "text_key"]).ngroup().to_numpy()
             known = known_repeats(pieces, rank[rows])
-            # A repeat found here needs no comparison; it gets one of many small anchors, so that a common one gathers few.
-            spread = mix((pieces.content + rows * SPREAD + pieces.first).view(np.uint64)).view(np.int64) & SMALL_ANCHORS
+            anchor = spread_known(known, pieces.anchor, pieces, rows)
             pieces.content[known] = 0
             yield pa.RecordBatch.from_arrays(
-                [*documents.take(pa.array(rows)).columns, pa.array(np.where(known, spread, pieces.anchor))]
+                [*documents.take(pa.array(rows)).columns, pa.array(anchor)]
                 + [pa.array(values) for values in (pieces.content, pieces.first, pieces.last, known)],
                 names=["doc_id", "text_key", *PIECE_COLUMNS, "known"],
             )
@@ -160,6 +190,11 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         if waiting:
             yield later_passages(pd.concat(waiting), length)
 
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield single_passages(batch, length)
+
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def remaining(contents: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         cut = [cut_out(text, *map(np.int64, runs), length) for text, *runs in zip(contents, firsts, lasts, strict=True)]
@@ -174,22 +209,28 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         "*",
         (F.col("known") | (earliest != place)).alias("repeat"),
         (F.min("content").over(contents) != F.max("content").over(contents)).alias("differs"),
+        (F.count(F.lit(1)).over(contents) > CROWD).alias("crowded"),
     )
-    # Both joins below read the same shuffled texts and the same runs.
+    # The joins below read the same shuffled texts and the same runs.
     by_document = met.where("repeat or differs").groupBy(*key).agg(
         F.collect_list(F.when(F.col("repeat"), F.col("first"))).alias("repeat_first"),
         F.collect_list(F.when(F.col("repeat"), F.col("last"))).alias("repeat_last"),
-        F.collect_list(F.when(~F.col("repeat"), F.struct("anchor", "first", "last"))).alias("unsettled"),
+        F.collect_list(F.when(~F.col("repeat"), F.struct("anchor", "first", "last", "crowded"))).alias("unsettled"),
     )
     unsettled = texts.join(by_document, key).select(*key, "content", F.explode("unsettled").alias("at"))
     bytes_of_piece = F.expr(f"substring(content, cast(at.first as int) + 1, cast(at.last - at.first as int) + {length})")
+    unsettled = unsettled.select(*key, "at.anchor", "at.first", bytes_of_piece.alias("piece"), "at.crowded")
     compared = (
-        unsettled.select(*key, "at.anchor", "at.first", bytes_of_piece.alias("piece"))
+        unsettled.where("not crowded")
+        .drop("crowded")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(compare, "doc_id long, text_key long, first long, last long")
     )
-    later = compared.groupBy(*key).agg(F.collect_list("first").alias("later_first"), F.collect_list("last").alias("later_last"))
+    single = unsettled.where("crowded").mapInPandas(part, "doc_id long, text_key long, first long, passage long, known boolean")
+    single = single.withColumn("earliest", F.min(place).over(W.partitionBy("passage")))
+    matched = single.where(F.col("known") | (F.col("earliest") != place)).select(*key, "first", F.col("first").alias("last"))
+    later = compared.union(matched).groupBy(*key).agg(F.collect_list("first").alias("later_first"), F.collect_list("last").alias("later_last"))
     none = F.array().cast("array<long>")
     runs = [F.concat(F.coalesce(f"repeat_{end}", none), F.coalesce(f"later_{end}", none)) for end in ("first", "last")]
     joined = texts.join(by_document, key, "left").join(later, key, "left")

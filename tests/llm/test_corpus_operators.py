@@ -138,7 +138,9 @@ def test_exact_copies_keep_the_largest_id(docs, empty):
     assert exact_dedup.copy_groups(empty).count() == exact_dedup.drop_copies(empty).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("crowd", [1, repeats.CROWD])
+def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     seen, expected = {}, Counter()
     for number, text in sorted({(n if n is not None else -1, t or "") for n, t in TEXTS}):
         content = text.encode()
