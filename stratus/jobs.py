@@ -10,6 +10,7 @@ they read back. The default daily window is the five UTC dates ending
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from stratus import schemas as S
 from stratus.operators import keys as K
 from stratus.operators import nested as N
 from stratus.operators.ranking import asc, desc
-from stratus.plans import daily, diagnostics, ingest, locations, reports, requests
+from stratus.plans import daily, diagnostics, ingest, locations, new_members, reports, requests
 from stratus.session import ensure_utc, scratch_path
 from stratus.sources import responses as R
 from stratus.sources import store
@@ -333,6 +334,14 @@ def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.scan(spark, batch_path).select(*S.WEATHER_COLUMNS)
 
 
+def ingest_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat rows of the later release's responses with every member of ``current``, declared or not."""
+    places = locations.places_by_coordinates(_t(spark, data_dir, "gazetteer"))
+    return new_members.flat_rows_with_new_members(
+        spark, _t(spark, data_dir, "later_responses"), places, scratch_path(spark, "new-members")
+    )
+
+
 # ---- store ---------------------------------------------------------------
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +426,17 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.refresh_reports(spark, _t(spark, data_dir, "weather"), root)
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report as published from the stored history, after a load and after the corrections."""
+    path, root = _seeded_store(spark, data_dir, "report-history"), scratch_path(spark, "reports")
+    times = [_dt.datetime(2024, 12, day) for day in (29, 30, 31)]
+    daily.refresh_reports(spark, store.scan(spark, path), root, times[0])
+    for batch, time in zip((weather_ingest(spark, data_dir), _updates_batch(spark, data_dir)), times[1:]):
+        store.upsert(spark, batch, path, match="key")
+        daily.refresh_reports(spark, store.scan(spark, path), root, time)
+    return store.report_history(spark, root, "highest_temp")
+
+
 def weather_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_run(spark, data_dir, AS_OF)
 

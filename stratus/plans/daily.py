@@ -29,14 +29,16 @@ log = logging.getLogger(__name__)
 NAMES = ["city_name", "state_name", "country_code"]
 
 
-def refresh_reports(spark: SparkSession, weather: DataFrame, reports_root: str) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, weather: DataFrame, reports_root: str, published_at: _dt.datetime | None = None
+) -> DataFrame:
     """Republish both reports from the whole history; returns (report, row_count)."""
     counts = {
         "highest_temp": store.publish_report(
-            spark, reports.highest_temp(weather), reports_root, "highest_temp", sort_by=["city_name", "dt_weather"]
+            spark, reports.highest_temp(weather), reports_root, "highest_temp", ["city_name", "dt_weather"], published_at
         ),
         "weather_date_stats": store.publish_report(
-            spark, reports.weather_date_stats(weather), reports_root, "weather_date_stats"
+            spark, reports.weather_date_stats(weather), reports_root, "weather_date_stats", published_at=published_at
         ),
     }
     return spark.createDataFrame([(k, v) for k, v in counts.items()], "report string, row_count bigint")

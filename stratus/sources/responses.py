@@ -106,6 +106,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def current_text(body: Column) -> Column:
+    """The raw text of a body's ``current`` member; null when the body is not a JSON object."""
+    return F.from_json(body, S.BODY_DECODE, _JSON_OPTIONS).getField("current")
+
+
 def hourly_text(body: Column) -> Column:
     """The raw text of a body's top-level ``hourly`` member; null when the body is not a JSON object."""
     return F.from_json(body, S.BODY_DECODE, _JSON_OPTIONS).getField("hourly")

@@ -17,12 +17,17 @@ next load: it overwrites the same partitions with the same staged rows
 again. The store assumes a single writer; it is atomic per partition but not
 across partitions, which a transactional table format would add.
 
-Reports are replaced by writing a new version folder and then switching a
-small pointer file, so readers never see a half-written report.
+A compaction writes all rows to a new folder inside the store and then
+switches a small pointer file, so readers see either all old or all new files.
+
+Reports are published as versions that stay as they are. A small file lists
+them; replacing it switches readers to a new version, so they never see a
+half-written report.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 import os
 import time
@@ -44,10 +49,19 @@ log = logging.getLogger(__name__)
 PARTITION = "obs_date"
 KEY = ["latitude", "longitude", "dt"]
 STAGING = "_staging"
+COMPACTED = "_compacted"
+#: Names the folder or the versions that readers are to use.
+CURRENT = "_CURRENT"
 # Folder value Spark writes for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _files_folder(spark: SparkSession, path: str) -> str:
+    """Where the data files of a store lie: in ``path`` itself or in the folder of its last compaction."""
+    folder = fs.read_text(spark, os.path.join(path, CURRENT)) if fs.is_dir(spark, path) else None
+    return path if folder is None else os.path.join(path, COMPACTED, folder.strip())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table exists at ``path``.
 
@@ -56,7 +70,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     empty store.
     """
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(_files_folder(spark, path)).schema
         return True
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -72,7 +86,7 @@ def scan(spark: SparkSession, path: str, absent: StructType | None = None) -> Da
     """
     if absent is not None and not table_exists(spark, path):
         return spark.createDataFrame([], absent)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(_files_folder(spark, path))
     return df.drop(PARTITION) if PARTITION in df.columns else df
 
 
@@ -104,17 +118,23 @@ def create_or_append(spark: SparkSession, batch: DataFrame, path: str) -> str:
     """
     replay_pending(spark, path)
     outcome = "appended" if table_exists(spark, path) else "created"
-    balanced(with_partition(batch)).write.mode("append").partitionBy(PARTITION).parquet(path)
+    balanced(with_partition(batch)).write.mode("append").partitionBy(PARTITION).parquet(_files_folder(spark, path))
     return outcome
 
 
+def _version(seconds: float | None = None) -> str:
+    """A new name that sorts by time: milliseconds since the epoch, now by default, and a random part."""
+    return f"{int((time.time() if seconds is None else seconds) * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def _new_stage(path: str) -> str:
-    return os.path.join(path, STAGING, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    return os.path.join(path, STAGING, _version())
 
 
 def _commit(spark: SparkSession, stage: str, path: str) -> None:
     merged = spark.read.option("mergeSchema", "true").parquet(os.path.join(stage, "merged"))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    replaced = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
+    replaced.parquet(_files_folder(spark, path))
     fs.write_text(spark, os.path.join(stage, "_COMMITTED"), "committed\n")
 
 
@@ -142,11 +162,12 @@ def _stored_dates(spark: SparkSession, path: str, dates: Sequence, batch: DataFr
     With no touched date stored yet, the result is empty with the batch's
     columns.
     """
-    folders = [os.path.join(path, f"{PARTITION}={NULL_PARTITION if d is None else d}") for d in dates]
+    root = _files_folder(spark, path)
+    folders = [os.path.join(root, f"{PARTITION}={NULL_PARTITION if d is None else d}") for d in dates]
     present = [f for f in folders if fs.is_dir(spark, f)]
     if not present:
         return batch.where(F.lit(False))
-    stored = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*present)
+    stored = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*present)
     return stored.withColumn(PARTITION, F.col(PARTITION).cast("date"))
 
 
@@ -222,22 +243,62 @@ def remove_repeats(spark: SparkSession, path: str, keys: Sequence[str] = KEY) ->
     _replace_dates(spark, with_partition(K.any_per_key(scan(spark, path), keys)), _new_stage(path), path)
 
 
-def publish_report(spark: SparkSession, df: DataFrame, root: str, name: str, sort_by: Sequence[str] = ()) -> int:
-    """Write a new version of report ``name`` and switch readers to it.
+def compact(spark: SparkSession, path: str) -> None:
+    """Rewrite the store's files as few larger ones per observation date; its rows stay as they are.
 
-    Returns the number of rows in the written files.
+    A rewrite that stops early leaves the store as it was. The files it
+    replaces stay for readers that have already planned to read them, and can
+    be deleted once those are done. A store that does not exist is left alone.
     """
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(root, name, version)
+    replay_pending(spark, path)
+    if not table_exists(spark, path):
+        return
+    folder = _version()
+    write_new(scan(spark, path), os.path.join(path, COMPACTED, folder))
+    fs.write_text(spark, os.path.join(path, CURRENT), folder + "\n")
+
+
+def _report_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the published versions of a report, the latest last."""
+    listed = fs.read_text(spark, os.path.join(root, name, CURRENT))
+    return [os.path.join(root, name, f"version={version}") for version in (listed or "").split()]
+
+
+def publish_report(
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    name: str,
+    sort_by: Sequence[str] = (),
+    published_at: _dt.datetime | None = None,
+) -> int:
+    """Write a new version of report ``name`` and make the latest one current.
+
+    ``published_at`` is in UTC, by default the present. Earlier versions
+    stay. Returns the number of rows in the written files.
+    """
+    version = _version(published_at and published_at.replace(tzinfo=_dt.timezone.utc).timestamp())
+    target = os.path.join(root, name, f"version={version}")
     out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(target)
-    fs.write_text(spark, os.path.join(root, name, "_CURRENT"), version + "\n")
+    listed = [folder.rpartition("=")[2] for folder in _report_versions(spark, root, name)]
+    fs.write_text(spark, os.path.join(root, name, CURRENT), "\n".join(sorted([*listed, version])) + "\n")
     return spark.read.parquet(target).count()
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of report ``name``."""
-    version = fs.read_text(spark, os.path.join(root, name, "_CURRENT"))
-    if version is None:
+    versions = _report_versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"report {name} has never been published under {root}")
+    return spark.read.parquet(versions[-1])
+
+
+def report_history(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of every published version of report ``name``, led by ``published_at``."""
+    versions = _report_versions(spark, root, name)
+    if not versions:
         raise FileNotFoundError(f"report {name} has never been published under {root}")
-    return spark.read.parquet(os.path.join(root, name, version.strip()))
+    rows = spark.read.option("basePath", os.path.join(root, name)).option("mergeSchema", "true").parquet(*versions)
+    published = F.timestamp_millis(F.split_part("version", F.lit("-"), F.lit(1)).cast("long")).cast("timestamp_ntz")
+    return rows.select(published.alias("published_at"), *[column for column in rows.columns if column != "version"])

@@ -13,6 +13,7 @@ DECLARED: dict[str, StructType] = {
     "gazetteer": schemas.GAZETTEER,
     "location_specs": schemas.LOCATION_SPECS,
     "history_responses": schemas.HISTORY_RESPONSES,
+    "later_responses": schemas.HISTORY_RESPONSES,
     "weather": schemas.WEATHER,
     "weather_updates": schemas.WEATHER_UPDATES,
 }

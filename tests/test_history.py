@@ -95,6 +95,20 @@ def test_report_changes(spark, data_dir):
     assert_same_rows(got.toPandas(), pd.DataFrame(rows, columns=got.columns, dtype=object))
 
 
+def test_report_history(spark, data_dir):
+    con = duckdb_over(data_dir)
+    loaded = jobs.weather_load(spark, data_dir).toPandas()
+    versions = [con.execute(reports.HIGHEST_TEMP_SQL).df()]
+    con.execute("create or replace view weather as select * from loaded")
+    versions.append(con.execute(reports.HIGHEST_TEMP_SQL).df())
+    con.execute("create table merged as " + jobs.UPSERT_SQL)
+    con.execute("create or replace view weather as select * from merged")
+    versions.append(con.execute(reports.HIGHEST_TEMP_SQL).df())
+    for day, version in enumerate(versions, 29):
+        version.insert(0, "published_at", pd.Timestamp(2024, 12, day))
+    assert_same_rows(jobs.report_history(spark, data_dir).toPandas(), pd.concat(versions))
+
+
 def test_hourly_history(spark, data_dir, responses):
     places = {(p.lat, p.lon): p for p in query(data_dir, "select * from gazetteer order by place_id desc").itertuples()}
     names = ["temp", "feels_like", "pressure", "humidity", "clouds", "wind_speed", "wind_deg"]
