@@ -13,12 +13,13 @@ that repeat an id lie next to each other and are taken like any other.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_WORDS = 32
 SHARDS = 256
@@ -118,11 +119,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     return placed.select(*[F.col(held).alias(name) for name, held in own.items()], mix)
 
 
-def repeat_documents(docs: DataFrame, **settings: object) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, to the nearest whole number.
+def whole_copies(documents: list[tuple[int, int, float]]) -> list[int]:
+    """How often to take each document of ``(size, taken, chance)`` as a whole, so that all give the words taken.
 
-    Columns are those of ``docs``.
+    A share is rounded up with its fraction as the probability, ``chance``
+    being uniform in [0, 1). What rounding adds or leaves out is carried to the
+    next document, so the sum is never off by more than the largest size.
     """
-    times = F.round(F.col("mix.taken") / F.greatest("mix.size", F.lit(1))).cast("int")
+    copies, owed = [], 0
+    for size, taken, chance in documents:
+        owed += taken % size
+        up = owed > chance * size
+        copies.append(taken // size + up)
+        owed -= up * size
+    return copies
+
+
+def repeat_documents(docs: DataFrame, seed: int = 1, **settings: object) -> DataFrame:
+    """The mixed corpus: each document as often as the mix takes it, in whole copies.
+
+    Only the documents at the two ends of what a shard gives are taken in
+    part. They come to the driver, two at most per source and shard, and are
+    rounded source by source, the longest first, so that shorter ones make up
+    for them. Columns are those of ``docs``.
+    """
+    mixed = mix_sources(docs, seed=seed, **settings)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    part = mixed.select("source", "doc_id", "mix.size", "mix.taken", chance.alias("chance"))
+    ends = Counter(part.where("taken % greatest(size, 1) <> 0").collect())
+    by_source = defaultdict(list)
+    for end in sorted(ends, key=lambda end: (-end.size, end.chance, end.taken)):
+        by_source[end.source].append(end)
+    rows = []
+    for own in by_source.values():
+        copies = whole_copies([(ends[end] * end.size, ends[end] * end.taken, end.chance) for end in own])
+        rows += [(end.source, end.doc_id, end.size, end.taken, times) for end, times in zip(own, copies, strict=True)]
+    schema = T.StructType([*part.drop("chance").schema, T.StructField("times", T.LongType())])
+    rounded = F.broadcast(docs.sparkSession.createDataFrame(rows, schema).alias("rounded"))
+    keys = {"source": "source", "doc_id": "doc_id", "mix.size": "size", "mix.taken": "taken"}
+    same = [F.col(f"docs.{own}").eqNullSafe(F.col(f"rounded.{end}")) for own, end in keys.items()]
+    times = F.coalesce("rounded.times", F.expr("docs.mix.taken div greatest(docs.mix.size, 1)")).cast("int")
     copies = F.explode(F.array_repeat(F.lit(0), times)).alias("copy_number")
-    return mix_sources(docs, **settings).select("*", copies).select(docs.columns)
+    return mixed.alias("docs").join(rounded, same, "left").select("docs.*", copies).select(docs.columns)

@@ -189,6 +189,26 @@ def test_mix_meets_targets_and_repeats(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_whole_copies_give_the_words_of_the_mix(spark):
+    """Few documents in each shard, and in one source some that are far longer than the others."""
+    size = lambda i: 4000 if i % 100 == 7 else 20 + i % 50
+    rows = [(i, "w " * size(i), "abc"[i % 3] if i % 100 != 7 else "a") for i in range(1500)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = mixing.mix_sources(corpus).groupBy("source").agg(F.first("mix.target")).collect()
+    given, copies = Counter(), Counter()
+    for row in mixing.repeat_documents(corpus).select("doc_id", "source").collect():
+        given[row.source] += size(row.doc_id)
+        copies[row.doc_id] += 1
+    assert max(copies.values()) <= mixing.MOST_REPEATS
+    for source, target in wanted:
+        assert given[source] == pytest.approx(target, rel=0.02)
+
+
+def test_rounding_to_copies_is_fair_to_long_documents():
+    documents = lambda draw: [(9000, 3600, draw / 100), *[(10 + i, 5, i * 0.37 % 1) for i in range(50)]]
+    assert sum(mixing.whole_copies(documents(draw))[0] for draw in range(100)) == 40
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     base = [f"word{i}" for i in range(400)]
     rows = [(i, " ".join(base[: 400 - i % 7] + [f"tail{i}"])) for i in range(60)] + [(70, None), (71, ""), (72, "one two")]
