@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, exact_dedup, mixing, pii, quality, repeats, simhash, token_counts, url_filter
+from stratus.llm import bpe, exact_dedup, line_dedup, mixing, pii, quality, repeats, simhash, token_counts, url_filter, whitening
 from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
 
@@ -116,3 +116,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     )
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out of every text the lines that three or more documents share."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_common_lines(docs).select(
+        "doc_id", F.col("lines.before").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(rows).select(
+        "vec_id",
+        "whitening.component",
+        F.col("whitening.vectors").alias("n"),
+        F.col("whitening.deviation").cast("long").alias("deviation"),
+        "whitening.whitened",
+        "whitening.explained",
+        "whitening.identity_error",
+    )
