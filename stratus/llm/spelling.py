@@ -5,8 +5,8 @@ search starts with every word at the root and moves one edge down at a time:
 states of ``(word, position, node, edits)`` are joined to the edges of their
 level, and an edge is taken when it continues the word exactly or after the
 one edit allowed. States that end both their word and a word of the trie with
-one edit are neighbours. An edit replaces a character by a later one or skips
-one; the opposite edits give the same pairs from the other word.
+one edit are neighbours. An edit replaces a character by one that sorts later
+or skips one; the opposite edits give the same pairs from the other word.
 
 Words are runs of the letters A-Z, a-z and U+00C0 to U+00FF, with ``A-Z`` in
 lower case. Null and empty texts have none; ids and other columns are not
@@ -29,6 +29,11 @@ from stratus.session import checkpoint_root
 
 #: Words counted in a task before it passes them on.
 COUNTED_WORDS = 200_000
+#: Edges of one level are sent to all tasks up to this size, and shuffled beyond it.
+BROADCAST_BYTES = 8 << 20
+FORWARDS, BACKWARDS = ">", "<"
+#: Asks for all edges of a node.
+ANY = ""
 _LETTERS = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalpha() else c if c >= 0xC0 else 32 for c in range(256))
 
 
@@ -98,47 +103,74 @@ def trie_edges(words: DataFrame) -> DataFrame:
     return edges.groupBy("level", "node", "label").agg(F.max("ends").alias("ends"))
 
 
-def _moves() -> Column:
-    """The ways to take an edge: the new position and edits of each, in an array without nulls."""
-    word, position, label, size = F.col("word"), F.col("position"), F.col("label"), F.length("label")
+def _lookups() -> Column:
+    """The edges a state asks for: by first character or, to replace that, any.
 
-    def part(start: Column, length: Column) -> Column:
-        return F.substring(word, start + 1, length)
-
-    unedited, here = F.col("edits") == 0, part(position, F.lit(1))
-    first, rest = F.substring(label, F.lit(1), F.lit(1)), F.substring(label, F.lit(2), size)
+    Each lookup holds the position where the label must go on and the edits
+    then made. Of equal characters in a row only the last is skipped.
+    """
+    here, following = (F.substring("word", F.col("position") + at, F.lit(1)) for at in (1, 2))
+    may_edit = (F.col("edits") == 0) & (F.col("position") >= F.col("edit_from"))
 
-    def move(condition: Column, to: Column, edits: Column) -> Column:
-        return F.when(condition, F.struct(to.alias("position"), edits.alias("edits")))
+    def lookup(wanted: Column, start: Column, edits: Column) -> Column:
+        return F.struct(wanted.alias("wanted"), start.alias("start"), edits.alias("edits"))
 
     return F.array_compact(
         F.array(
-            move(part(position, size) == label, position + size, F.col("edits")),
-            move(unedited & (here < first) & (here != "") & (part(position + 1, size - 1) == rest), position + size, F.lit(1)),
-            # Of equal characters in a row only the last is skipped, so that every pair is found once.
-            move(unedited & (here != first) & (part(position + 1, size) == label), position + size + 1, F.lit(1)),
+            lookup(here, F.col("position"), F.col("edits")),
+            F.when(may_edit & (here != following) & (following != ""), lookup(following, F.col("position") + 1, F.lit(1))),
+            F.when(may_edit, lookup(F.lit(ANY), F.col("position"), F.lit(1))),
         )
     )
 
 
+def _follow(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """The states one edge further down."""
+    first = F.substring("label", F.lit(1), F.lit(1))
+    edges = edges.select("node", "label", "ends", F.explode(F.array(first, F.lit(ANY))).alias("wanted"))
+    asked = states.where(F.col("position") < F.length("word")).select("word", "edit_from", "node", F.explode(_lookups()).alias("lookup"))
+    asked = asked.select("word", "edit_from", "node", "lookup.*")
+    size = F.length("label")
+    replaced = F.col("wanted") == ANY
+    exact = F.substring("word", F.col("start") + 1, size) == F.col("label")
+    other = (F.substring("word", F.col("start") + 1, F.lit(1)) < first) & (
+        F.substring("word", F.col("start") + 2, size - 1) == F.substring("label", F.lit(2), size)
+    )
+    taken = asked.join(edges, ["node", "wanted"]).where(F.when(replaced, other).otherwise(exact))
+    return taken.select(
+        "word", "edit_from", (F.col("start") + size).alias("position"), F.concat("node", "label").alias("node"), "edits", "ends"
+    )
+
+
 def near_words(words: DataFrame) -> DataFrame:
-    """All ordered pairs ``word`` and ``near`` of different words that are one edit apart."""
+    """All ordered pairs ``word`` and ``near`` of different words that are one edit apart.
+
+    The trie holds every word forwards and backwards. Edits are tried only in
+    the second half of either, where few words still share a beginning.
+    """
     checkpoint_root(words.sparkSession)
-    edges = trie_edges(words.select("word")).checkpoint()
-    length = F.length("word")
-    left = length - F.col("position")
-    states = words.select("word", F.lit(0).alias("position"), F.lit("").alias("node"), F.lit(0).alias("edits"), F.lit(False).alias("ends"))
+    half = F.floor(F.length("word") / 2).cast("int")
+    forwards = F.struct(F.concat(F.lit(FORWARDS), "word").alias("word"), (half + 1).alias("edit_from"))
+    backwards = F.struct(F.concat(F.lit(BACKWARDS), F.reverse("word")).alias("word"), (F.length("word") - half + 1).alias("edit_from"))
+    starts = words.select(F.explode(F.array(forwards, backwards)).alias("start")).select("start.*")
+    states = starts.select("*", F.lit(0).alias("position"), F.lit("").alias("node"), F.lit(0).alias("edits"), F.lit(False).alias("ends")).checkpoint()
+    edges = trie_edges(starts).checkpoint()
+    size = F.sum(F.octet_length("node") + F.octet_length("label") + 64)
     pairs = states.where("false").select("word", F.col("node").alias("near"))
-    for level in range((edges.agg(F.max("level")).first()[0] or 0) + 1):
-        steps = edges.where(F.col("level") == level).select("node", "label", F.col("ends").alias("edge_ends"))
-        taken = states.where(left > 0).select("word", "position", "node", "edits").join(steps, "node").withColumn("move", F.explode(_moves()))
-        states = taken.select(
-            "word", "move.position", F.concat("node", "label").alias("node"), "move.edits", F.col("edge_ends").alias("ends")
-        ).checkpoint()
-        # Both the last edit and the skip of a word's last character leave one edit in all.
+    for level, level_bytes in sorted(edges.groupBy("level").agg(size).collect()):
+        steps = edges.where(F.col("level") == level)
+        states = _follow(states, F.broadcast(steps) if level_bytes <= BROADCAST_BYTES else steps).checkpoint()
+        # One edit was made, or is when the last character is skipped.
+        left = F.length("word") - F.col("position")
         found = states.where(F.col("ends") & (left == 1 - F.col("edits")))
         pairs = pairs.union(found.select("word", F.col("node").alias("near")))
-    return pairs.union(pairs.select("near", "word"))
+    one_way = pairs.select(*[_unmarked(name).alias(name) for name in ("word", "near")])
+    return one_way.union(one_way.select("near", "word")).distinct()
+
+
+def _unmarked(name: str) -> Column:
+    word = F.substring(name, F.lit(2), F.length(name))
+    return F.when(F.substring(name, 1, 1) == FORWARDS, word).otherwise(F.reverse(word))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
