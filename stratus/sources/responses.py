@@ -17,16 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from stratus import schemas as S
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT_FIELD, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Members that must not be text; from_json would take "NaN" for a number and a quoted object for an object.
 _QUOTED_MEMBER = r'"(current|dt|sunrise|sunset|temp)"\s*:\s*"'
-_ENCLOSED = StructType(
+_MEMBERS = [field for field in S.BODY_DECODE if field.name != S.CORRUPT_FIELD]
+_LISTED = StructType(
     [
-        StructField("body", StructType([field for field in S.BODY_DECODE if field.name != S.CORRUPT_FIELD])),
+        StructField("list", ArrayType(StructType([*_MEMBERS, StructField("size", LongType())]))),
         StructField(S.CORRUPT_FIELD, StringType()),
     ]
 )
@@ -54,10 +55,21 @@ def _precipitation(text: Column) -> Column:
     return F.when(parsed.isNotNull(), F.struct(no_nan(parsed.getField("1h")).alias("1h")))
 
 
-def _enclosed(body: Column) -> Column:
-    """The top level of a body as a member of another object, where anything after the body's end is malformed."""
+def _listed(body: Column) -> Column:
+    """The top level of a body, parsed as a list of the body and an object with its size."""
     marked = F.regexp_replace(body, _QUOTED_MEMBER, '"$1":"text ')
-    return F.from_json(F.concat(F.lit('{"body":'), marked, F.lit("}")), _ENCLOSED, _JSON_OPTIONS)
+    text = F.concat(F.lit('{"list":['), marked, F.lit(',{"size":'), F.octet_length(body), F.lit("}]}"))
+    return F.from_json(text, _LISTED, _JSON_OPTIONS)
+
+
+def _only_object(listed: Column, body: Column) -> Column:
+    """The body from ``_listed``; null unless it is one JSON object with nothing after it.
+
+    Text after the object is malformed inside the list or moves the second element.
+    """
+    items = listed.getField("list")
+    whole = listed.getField(S.CORRUPT_FIELD).isNull() & (F.size(items) == 2) & (F.get(items, F.lit(1))["size"] == F.octet_length(body))
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -69,12 +81,12 @@ def decode(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     pushes a filter below this projection by inlining each parse into it.
     ``keep_raw`` keeps the raw ``hourly`` text as ``hourly_json``.
     """
-    df = responses.withColumn("_all", _enclosed(F.col("body"))).withColumn("_top", F.col("_all.body"))
+    df = responses.withColumn("_listed", _listed(F.col("body"))).withColumn("_top", _only_object(F.col("_listed"), F.col("body")))
     current_text = F.col("_top.current")
     current_is_object = F.coalesce(F.ltrim(current_text).startswith("{"), F.lit(False))
     df = df.withColumn("_cur", F.when(current_is_object, F.from_json(current_text, S.CURRENT_DECODE, _JSON_OPTIONS)))
     status = (
-        F.when(F.col("body").isNull() | F.col("_top").isNull() | F.col(f"_all.{S.CORRUPT_FIELD}").isNotNull(), S.STATUS_BAD_JSON)
+        F.when(F.col("_top").isNull(), S.STATUS_BAD_JSON)
         .when(~current_is_object, S.STATUS_NO_CURRENT)
         .when(F.col(f"_cur.{S.CORRUPT_FIELD}").isNotNull(), S.STATUS_BAD_JSON)
         .when(F.col("_cur.dt").isNull(), S.STATUS_NO_DT)
@@ -112,14 +124,8 @@ def current_text(body: Column) -> Column:
 
 
 def hourly_text(body: Column) -> Column:
-    """The raw text of a body's top-level ``hourly`` member; null when the body is not a JSON object."""
-    return F.from_json(body, S.BODY_DECODE, _JSON_OPTIONS).getField("hourly")
-
-
-def strict_hourly_text(body: Column) -> Column:
-    """Like ``hourly_text``, and null when anything follows the object."""
-    decoded = _enclosed(body)
-    return F.when(decoded.getField(S.CORRUPT_FIELD).isNull(), decoded.getField("body").getField("hourly"))
+    """The raw text of a body's top-level ``hourly`` member; null when the body is not one JSON object."""
+    return _only_object(_listed(body), body).getField("hourly")
 
 
 def hourly_count(hourly_json: Column) -> Column:

@@ -8,7 +8,8 @@ import pytest
 import brute_force as B
 from helpers import assert_same_rows, duckdb_over
 from stratus import jobs
-from stratus.plans import locations, requests
+from stratus.plans import diagnostics, locations, requests
+from stratus.sources import responses as R
 
 GRID_SQL = "with resolved as (" + locations.GEOCODE_LOOKUP_SQL + ")\n" + requests.REQUEST_GRID_SQL
 
@@ -154,3 +155,21 @@ def test_no_shuffle_of_the_ingest_carries_a_body(spark, data_dir):
     physical = jobs.response_status(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     above_join = physical[: physical.index("from_json")]
     assert "Join" in above_join and "body#" not in above_join[: above_join.rindex("Exchange")]
+
+
+GOOD_BODY = '{"current": {"dt": 86400, "temp": 1.5, "weather": []}, "hourly": [{"dt": 86400, "weather": [{"id": 800}]}]}'
+
+#: Made-up text around a good body, with the status it leads to.
+AROUND = {
+    "%s": "ok", " %s\n": "ok", "": "bad_json", "null": "bad_json", "[%s]": "bad_json", "%s %s": "bad_json", "%s, %s": "bad_json",
+    '%s, "x": 1': "bad_json", "%s}": "bad_json", "%s} junk": "bad_json", "%s junk": "bad_json", "%s]": "bad_json", "%s,": "bad_json",
+    '%s, {"size": 5}]}': "bad_json", "x%s": "bad_json",
+}
+
+
+def test_text_around_an_object_makes_a_body_unusable(spark):
+    bodies = {i: (text.replace("%s", GOOD_BODY), status) for i, (text, status) in enumerate(AROUND.items())}
+    rows = spark.createDataFrame([(i, 1.0, 2.0, "metric", body) for i, (body, _) in bodies.items()], "response_id long, lat double, lon double, units string, body string")
+    assert {row.response_id: row.status for row in R.decode(rows).collect()} == {i: status for i, (_, status) in bodies.items()}
+    hourly = {row.response_id for row in diagnostics.hourly_observations(rows).collect()}
+    assert hourly == {i for i, (_, status) in bodies.items() if status == "ok"}
