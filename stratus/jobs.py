@@ -30,6 +30,9 @@ AS_OF = "2024-06-30"
 DAYS = 4
 YEAR_START = "2024-01-01"
 YEAR_END = "2024-12-31"
+#: Oldest reading, in seconds, that may stand in for a missing one.
+MAX_READING_AGE = 48 * 3600
+NEAREST_MAX_KM = 500.0
 KEY = ["latitude", "longitude", "dt"]
 STORE_COLUMNS_WITH_POP = [*S.WEATHER_COLUMNS, "pop"]
 
@@ -234,6 +237,32 @@ def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing place-days of the year as unbroken ranges of dates."""
+    return requests.refetch_ranges(missing_requests(spark, data_dir))
+
+
+def complete_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reading for every configured place and date of the year, taken from up to two days earlier where none answers."""
+    path = scratch_path(spark, "typed-responses")
+    requests.typed_responses(_t(spark, data_dir, "history_responses")).write.parquet(path)
+    usable = spark.read.parquet(path).where(F.col("status") == S.STATUS_OK)
+    cells = requests.year_cells(_t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), YEAR_START, YEAR_END)
+    return requests.complete_series(cells, usable, MAX_READING_AGE)
+
+
+def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known place of every usable response whose coordinates match none."""
+    from stratus.streaming import observations
+
+    gazetteer = _t(spark, data_dir, "gazetteer")
+    path = scratch_path(spark, "unresolved-responses")
+    located = observations.locate(observations.classify(_t(spark, data_dir, "history_responses")), locations.places_by_coordinates(gazetteer))
+    unresolved = located.select("response_id", "lat", "lon", "status").dropDuplicates(["response_id"])
+    unresolved.where(F.col("status") == S.STATUS_UNRESOLVED).write.parquet(path)
+    return locations.nearest_place(spark.read.parquet(path), gazetteer, NEAREST_MAX_KM)
+
+
 def json_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified responses, staged once; unusable ones go to a quarantine with their raw text."""
     path = scratch_path(spark, "response-scan")
@@ -462,6 +491,26 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*S.WEATHER_COLUMNS)
 
 
+def _replay_runs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of each daily run of the year, staged."""
+    return daily.replay_runs(
+        spark, _t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "history_responses"),
+        scratch_path(spark, name), YEAR_START, YEAR_END, DAYS,
+    )[0]
+
+
+def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that each daily load of the year removed and added, kept as a log by run date."""
+    path = scratch_path(spark, "load-changes")
+    changes = daily.load_changes(_t(spark, data_dir, "weather"), _replay_runs(spark, data_dir, "changes-work"))
+    return daily.staged(spark, changes, path, "run_date").select("run_date", "change", *S.WEATHER_COLUMNS)
+
+
+def report_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each monthly hottest reading stood during the daily loads of the year."""
+    return daily.report_timeline(_t(spark, data_dir, "weather"), _replay_runs(spark, data_dir, "timeline-work"), YEAR_START, YEAR_END)
+
+
 # ---- streams -------------------------------------------------------------
 
 def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

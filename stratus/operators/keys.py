@@ -142,3 +142,18 @@ def union_by_name(frames: Sequence[DataFrame], order: Sequence[str] | None = Non
         rest = [c for c in out.columns if c not in order]
         out = out.select(*order, *rest)
     return out
+
+
+def row_changes(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows to remove from ``before`` and to add to it so that it becomes ``after``, led by ``change``.
+
+    Tables are compared as collections in which repeated rows count; nulls
+    equal each other. A row that is surplus several times is listed as often.
+    With ``by``, every combination of these columns is a comparison of its own.
+    """
+    rows = union_by_name([before.withColumn("_copies", F.lit(-1)), after.withColumn("_copies", F.lit(1))])
+    columns = [name for name in rows.columns if name != "_copies"]
+    surplus = rows.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") != 0)
+    change = F.when(F.col("_copies") < 0, "removed").otherwise("added").alias("change")
+    listed = surplus.select("*", change, F.explode(F.array_repeat(F.lit(0), F.abs("_copies").cast("int"))))
+    return listed.select(*by, "change", *[name for name in columns if name not in by])

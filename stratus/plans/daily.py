@@ -13,16 +13,19 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
 from stratus.functions import time as T
+from stratus.functions.time import month_key
+from stratus.operators import keys as K
 from stratus.operators.ranking import asc, desc, top_per_group
 from stratus.plans import ingest as I
 from stratus.plans import locations, reports, requests
 from stratus.session import ensure_utc
+from stratus.sources import fs, store
 from stratus.sources import responses as R
-from stratus.sources import store
 
 log = logging.getLogger(__name__)
 
@@ -132,37 +135,139 @@ def replay_outputs(cells: DataFrame, specs: DataFrame):
     return flat_runs, quarantine, final_rows
 
 
-def replay_daily_runs(
+def staged(spark: SparkSession, plan: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """``plan`` written to ``path`` and read back; a table that an earlier attempt finished is taken as it is."""
+    if not fs.exists(spark, os.path.join(path, "_SUCCESS")):
+        rows = plan.hint("rebalance", partition) if partition else plan
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return spark.read.schema(plan.schema).parquet(path)
+
+
+def replay_runs(
     spark: SparkSession,
     specs: DataFrame,
     gazetteer: DataFrame,
     responses: DataFrame,
-    store_path: str,
     work_root: str,
     year_start: str,
     year_end: str,
     days: int = 4,
-) -> DataFrame:
-    """Replay a daily run per date of a period and return the store they leave.
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of every daily run of a period by ``run_date``, and each key's last row.
 
     Each run's batch and quarantine are kept, partitioned by run date, under
-    ``work_root/replay``; the store then receives every key's row from the
-    last run that produced it. A stopped replay is resumed by running it
-    again: the staged runs are rewritten identically and the store load
-    replays or redoes the same upsert.
+    ``work_root/replay``. A replay that stopped goes on after the last table
+    it finished when it is started again with the same folder.
     """
     ensure_utc(spark)
     root = os.path.join(work_root, "replay")
-    # The decided cells are written once: the three outputs below read them
+    # The decided cells are written once: the outputs below read them
     # instead of decoding the responses three times, and a lost executor
     # never sends the replay back to the response scan.
-    cells_path = os.path.join(root, "cells")
-    replay_cells(specs, gazetteer, responses, year_start, year_end, days).write.mode("overwrite").parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
+    cells = staged(spark, replay_cells(specs, gazetteer, responses, year_start, year_end, days), os.path.join(root, "cells"))
     runs, quarantine, final = replay_outputs(cells, specs)
-    runs.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "runs"))
-    quarantine.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(os.path.join(root, "quarantine"))
-    final.write.mode("overwrite").parquet(os.path.join(root, "final"))
-    staged_final = spark.read.parquet(os.path.join(root, "final"))
-    store.upsert(spark, staged_final.select(*S.WEATHER_COLUMNS), store_path, match="key")
+    runs = staged(spark, runs, os.path.join(root, "runs"), "run_date")
+    staged(spark, quarantine, os.path.join(root, "quarantine"), "run_date")
+    return runs, staged(spark, final, os.path.join(root, "final"))
+
+
+def replay_daily_runs(
+    spark: SparkSession,
+    specs: DataFrame,
+    gazetteer: DataFrame,
+    responses: DataFrame,
+    store_path: str,
+    work_root: str,
+    year_start: str,
+    year_end: str,
+    days: int = 4,
+) -> DataFrame:
+    """Replay a daily run per date of a period and return the store they leave.
+
+    The store receives every key's row from the last run that produced it.
+    """
+    final = replay_runs(spark, specs, gazetteer, responses, work_root, year_start, year_end, days)[1]
+    store.upsert(spark, final.select(*S.WEATHER_COLUMNS), store_path, match="key")
     return store.scan(spark, store_path)
+
+
+def with_next_run(runs: DataFrame) -> DataFrame:
+    """Each run's rows with ``next_run``, the date of the next run that replaces them, if any."""
+    return runs.withColumn("next_run", F.lead("run_date").over(W.partitionBy(*I.KEY).orderBy("run_date")))
+
+
+def replaced_history(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stored rows with ``next_run``, the date of the first run that replaces them, if any."""
+    return history.join(runs.groupBy(*I.KEY).agg(F.min("run_date").alias("next_run")), I.KEY, "left")
+
+
+def load_changes(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stored rows that each run's load removes and adds, by ``run_date``.
+
+    A load replaces what an earlier run, or else ``history``, holds for its
+    keys. All loads are compared in one aggregation, so a year of runs costs
+    one pass and not one per day.
+    """
+    rows = [F.col("next_run").alias("run_date"), *S.WEATHER_COLUMNS]
+    replaced = with_next_run(runs).select(*rows).unionByName(replaced_history(history, runs).select(*rows))
+    return K.row_changes(replaced.where("run_date is not null"), runs.select("run_date", *S.WEATHER_COLUMNS), by=["run_date"])
+
+
+def report_timeline(history: DataFrame, runs: DataFrame, first: str, last: str) -> DataFrame:
+    """``highest_temp`` after every daily run from ``first`` to ``last``, as rows with the runs they stood.
+
+    Every stored row lives from one run to another. Of the rows of a city and
+    month with the same lifetime only the hottest can ever be reported, so a
+    group is first reduced to one row per lifetime, however many readings it
+    has. Its winner is then chosen again only for runs at which a lifetime
+    begins or ends.
+    """
+    start, after = F.lit(first).cast("date"), F.date_add(F.lit(last).cast("date"), 1)
+    old = replaced_history(history, runs).withColumn("run_date", start)
+    lived = old.unionByName(with_next_run(runs), allowMissingColumns=True).withColumn("until", F.coalesce("next_run", after))
+    lived = lived.where(F.col("run_date") < F.col("until")).withColumn("month", month_key("dt_weather"))
+    group = ["city_name", "month"]
+    best = top_per_group(lived, [*group, "run_date", "until"], reports.HOTTEST_FIRST, ["dt_weather", "temp", "latitude", "longitude"])
+
+    dates = best.select(*group, F.explode(F.array("run_date", "until")).alias("date")).distinct()
+    turns = dates.withColumn("next_date", F.lead("date").over(W.partitionBy(*group).orderBy("date"))).where("next_date is not null")
+    alive = best.withColumnsRenamed({name: f"_{name}" for name in group}).join(
+        turns, F.col("_city_name").eqNullSafe(F.col("city_name")) & F.col("_month").eqNullSafe(F.col("month"))
+        & (F.col("run_date") <= F.col("date")) & (F.col("date") < F.col("until")),
+    )
+    winners = top_per_group(alive, [*group, "date", "next_date"], reports.HOTTEST_FIRST, ["dt_weather", "temp"])
+
+    # A series goes on while the row stays the same and no run lies between.
+    order = W.partitionBy(*group).orderBy("date")
+    row = F.struct("dt_weather", "temp", F.col("date").alias("at"))
+    before = F.lag(F.struct("dt_weather", "temp", F.col("next_date").alias("at"))).over(order)
+    series = winners.withColumn("new", (~before.eqNullSafe(row)).cast("int")).withColumn("series", F.sum("new").over(order))
+    stood = series.groupBy("city_name", "month", "series", "dt_weather", "temp").agg(
+        F.min("date").alias("first_run"), F.date_sub(F.max("next_date"), 1).alias("last_run")
+    )
+    return stood.select("city_name", "dt_weather", "temp", "first_run", "last_run")
+
+
+def update_reports(spark: SparkSession, history: DataFrame, changes: DataFrame, reports_root: str) -> None:
+    """Bring both published reports up to date with ``history`` after a load that made ``changes`` to it.
+
+    Only groups with changed rows are touched. A city and month is ranked
+    again from the history only if its reported row may have been removed;
+    otherwise that row competes with the added ones alone. Statistics are
+    computed again for the timestamps with changes.
+    """
+    changes = changes.withColumn("month", month_key("dt_weather"))
+    report = store.read_report(spark, reports_root, "highest_temp").withColumn("month", month_key("dt_weather"))
+    row, group = ["city_name", "month", "dt_weather", "temp"], ["city_name", "month"]
+    removed = changes.where("change = 'removed'").select(*row).distinct().withColumnRenamed("temp", "old_temp")
+    lost = report.join(removed, ["city_name", "month", "dt_weather"]).where(F.col("temp").eqNullSafe(F.col("old_temp"))).select(*group).distinct()
+    ranked_again = history.withColumn("month", month_key("dt_weather")).join(lost, group, "left_semi").select(*row)
+    competing = report.unionByName(changes.where("change = 'added'").select(*row)).join(lost, group, "left_anti")
+    updated = top_per_group(competing.select(*row).unionByName(ranked_again), group, reports.HOTTEST_FIRST[:2], ["dt_weather", "temp"])
+    store.publish_report(spark, updated.drop("month"), reports_root, "highest_temp", ["city_name", "dt_weather"])
+
+    stamps = changes.select("dt_weather").distinct()
+    stats = store.read_report(spark, reports_root, "weather_date_stats")
+    fresh = reports.weather_date_stats(history.join(stamps, "dt_weather", "left_semi"))
+    store.publish_report(spark, stats.join(stamps, "dt_weather", "left_anti").unionByName(fresh), reports_root, "weather_date_stats")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import location as L
+from stratus.operators.nearest import nearest_places
 
 # Reference SQL (DuckDB) for the spec parser, run over a view ``location_specs``.
 PARSE_LOCATION_SQL = """
@@ -158,3 +159,15 @@ def places_by_coordinates(gazetteer: DataFrame) -> DataFrame:
         F.coalesce(F.col("p.state"), F.lit("")).alias("state_name"),
         F.col("p.country").alias("country_code"),
     )
+
+
+def nearest_place(responses: DataFrame, gazetteer: DataFrame, max_km: float) -> DataFrame:
+    """Each response with the nearest gazetteer place within ``max_km``, or nulls.
+
+    Only distinct coordinates are searched, so a place that is asked for many
+    times costs one search.
+    """
+    nearest = nearest_places(responses, gazetteer, max_km).join(gazetteer.select("place_id", F.col("name").alias("city_name")), "place_id")
+    return responses.select("response_id", "lat", "lon").join(nearest, ["lat", "lon"], "left").select(
+        "response_id", "lat", "lon", "place_id", "city_name", "distance_km"
+    )

@@ -104,6 +104,8 @@ select distinct dt_weather, strftime(dt_weather, '%Y-%m') as month from weather
 """
 
 _CITY_MONTH = [asc("dt_weather"), asc("latitude"), asc("longitude")]
+#: The order in which readings of a city and month compete for the monthly report.
+HOTTEST_FIRST = [desc("temp"), *_CITY_MONTH]
 _TIMESTAMP_TIES = [asc("city_name"), asc("latitude"), asc("longitude")]
 
 

@@ -8,16 +8,19 @@ its coordinates (exact doubles), ``request_dt`` and units are equal.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
 from stratus.functions import location as L
 from stratus.functions import time as T
 from stratus.functions import urls as U
-from stratus.operators.ranking import desc, top_struct
+from stratus.operators.asof import latest_before
+from stratus.operators.ranking import desc, top_per_group, top_struct
 from stratus.plans import locations
 from stratus.sources import responses as R
 
@@ -44,8 +47,6 @@ DEFAULT_BASE_URL = "https://weather.example.invalid"
 
 def window_bounds(as_of: str, days: int) -> tuple[int, int]:
     """Unix seconds of the first and last requested midnight of a window."""
-    import datetime as _dt
-
     if days < 0:
         raise ValueError(f"days must be >= 0, got {days}")
     end = _dt.date.fromisoformat(as_of)
@@ -181,6 +182,14 @@ def request_urls(specs: DataFrame, gazetteer: DataFrame, as_of: str, days: int,
     )
 
 
+def year_cells(specs: DataFrame, gazetteer: DataFrame, first: str, last: str) -> DataFrame:
+    """Every place that some spec resolves to, once, with every date from ``first`` to ``last``."""
+    days = (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(first)).days
+    places = locations.geocode_lookup(specs, gazetteer).select("place_id", "latitude", "longitude").distinct()
+    dated = places.select("*", F.explode(T.window_dates(last, days)).alias("_day"))
+    return dated.select("place_id", "latitude", "longitude", T.midnight_epoch("_day").alias("request_dt"))
+
+
 def missing_requests(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str) -> DataFrame:
     """Place-days without a usable stored response: the refetch plan of a backfill.
 
@@ -188,13 +197,8 @@ def missing_requests(specs: DataFrame, gazetteer: DataFrame, responses: DataFram
     reduced to their (lat, lon, request_dt) keys before the anti-join, so only
     keys are shuffled.
     """
-    import datetime as _dt
-
     days = (_dt.date.fromisoformat(year_end) - _dt.date.fromisoformat(year_start)).days
-    places = locations.geocode_lookup(specs, gazetteer).select("place_id", "latitude", "longitude").distinct()
-    cells = places.select(
-        "place_id", "latitude", "longitude", F.explode(T.window_dates(year_end, days)).alias("_day")
-    ).select("place_id", "latitude", "longitude", T.midnight_epoch("_day").alias("request_dt"))
+    cells = year_cells(specs, gazetteer, year_start, year_end)
     resp = R.decode(window_responses(responses, year_end, days))
     answered = resp.groupBy(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "request_dt").agg(
         F.max(F.col("status") == S.STATUS_OK).alias("_ok")
@@ -203,3 +207,46 @@ def missing_requests(specs: DataFrame, gazetteer: DataFrame, responses: DataFram
     return cells.join(good, ["latitude", "longitude", "request_dt"], "left_anti").select(
         "place_id", "latitude", "longitude", "request_dt"
     )
+
+
+def refetch_ranges(missing: DataFrame) -> DataFrame:
+    """Missing place-days as unbroken ranges of dates, both ends included.
+
+    Within a place, the dates of one range all differ from their row number
+    by the same number of days. A place has one row per date at most, so a
+    group grows with the period and not with the data.
+    """
+    dated = missing.select("place_id", "latitude", "longitude", T.obs_date_of_epoch("request_dt").alias("day"))
+    number = F.row_number().over(W.partitionBy("place_id").orderBy("day"))
+    ranges = dated.withColumn("start", F.date_sub("day", number)).groupBy("place_id", "latitude", "longitude", "start")
+    bounds = ranges.agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").alias("days"))
+    return bounds.drop("start")
+
+
+def typed_responses(responses: DataFrame) -> DataFrame:
+    """Place, times, temperature and status of the responses in the requested units, without their bodies."""
+    return R.decode(responses.where(F.col("units") == REQUEST_UNITS)).select(
+        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "request_dt", "response_id", "fetched_at", "dt", "temp", "status"
+    )
+
+
+def complete_series(cells: DataFrame, usable: DataFrame, max_age: int) -> DataFrame:
+    """One reading for every requested place and time: its answer, else the latest earlier reading, else none.
+
+    ``usable`` is read twice and should be a stored table. An answer is the
+    latest response for the request, even without a temperature; an earlier
+    reading has one and is at most ``max_age`` seconds older than the request.
+    ``source`` says which was taken: ``answer``, ``earlier`` or ``none``.
+    """
+    place, latest = ["latitude", "longitude"], [desc("fetched_at"), desc("response_id")]
+    answers = top_per_group(usable, [*place, "request_dt"], latest, ["response_id", "dt", "temp"])
+    answers = answers.select(*place, "request_dt", F.struct("response_id", "dt", "temp").alias("answer"))
+    readings = usable.where("temp is not null").select(*place, F.col("dt").alias("request_dt"), "fetched_at", "response_id", "temp")
+    cells = cells.join(answers, [*place, "request_dt"], "left")
+    series = latest_before(cells, readings, place, "request_dt", max_age, latest)
+    earlier = F.struct("reading.response_id", F.col("reading.request_dt").alias("dt"), "reading.temp")
+    source = F.when(F.col("answer").isNotNull(), "answer").when(F.col("reading").isNotNull(), "earlier").otherwise("none")
+    taken = F.when(F.col("answer").isNotNull(), F.col("answer")).when(F.col("reading").isNotNull(), earlier)
+    return series.select("place_id", *place, "request_dt", source.alias("source"), taken.alias("taken")).select(
+        "place_id", *place, "request_dt", "source", "taken.*"
+    )

@@ -20,6 +20,10 @@ across partitions, which a transactional table format would add.
 A compaction writes all rows to a new folder inside the store and then
 switches a small pointer file, so readers see either all old or all new files.
 
+With a change log, a load also stages the rows it removes and adds. They are
+logged under the name of the load as part of its commit, so a load that stops
+and is finished later is logged once.
+
 Reports are published as versions that stay as they are. A small file lists
 them; replacing it switches readers to a new version, so they never see a
 half-written report.
@@ -50,6 +54,7 @@ PARTITION = "obs_date"
 KEY = ["latitude", "longitude", "dt"]
 STAGING = "_staging"
 COMPACTED = "_compacted"
+CHANGES = "_changes"
 #: Names the folder or the versions that readers are to use.
 CURRENT = "_CURRENT"
 # Folder value Spark writes for a null partition value.
@@ -135,6 +140,10 @@ def _commit(spark: SparkSession, stage: str, path: str) -> None:
     merged = spark.read.option("mergeSchema", "true").parquet(os.path.join(stage, "merged"))
     replaced = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
     replaced.parquet(_files_folder(spark, path))
+    staged_changes = os.path.join(stage, "changes")
+    if fs.exists(spark, staged_changes):
+        logged = os.path.join(path, CHANGES, f"load={os.path.basename(stage)}")
+        spark.read.parquet(staged_changes).write.mode("overwrite").parquet(logged)
     fs.write_text(spark, os.path.join(stage, "_COMMITTED"), "committed\n")
 
 
@@ -187,6 +196,7 @@ def upsert(
     match: str = "key",
     keys: Sequence[str] = KEY,
     order: Sequence[Order] | None = None,
+    log_changes: bool = False,
 ) -> dict:
     """Replace stored rows matching the batch and add every batch row.
 
@@ -200,6 +210,8 @@ def upsert(
     stale row that arrives late never overwrites a newer stored one, and
     loading the same batch twice changes nothing.
 
+    With ``log_changes`` the rows removed and added are kept for ``changes``.
+
     Creates the store when absent, by the same staged commit; an empty batch
     changes nothing and creates nothing. Returns the outcome and the dates
     rewritten.
@@ -232,11 +244,27 @@ def upsert(
         carry = [c for c in contenders.columns if c not in keys]
         batch_rows = top_per_group(contenders, list(keys), order, carry)
     merged = K.union_by_name([survivors.select(*existing.columns), batch_rows])
+    if log_changes:
+        if match == "key":
+            replaced = existing.join(batch_keys, list(keys), "left_semi")
+        else:
+            replaced = K.delete_matching_per_column(existing, batch_rows, keys)
+        K.row_changes(replaced, batch_rows).drop(PARTITION).write.parquet(os.path.join(stage, "changes"))
     _replace_dates(spark, merged, stage, path)
     log.info("upserted batch into %s, rewrote %d dates", path, len(dates))
     return {"status": status, "dates": sorted(str(d) for d in dates)}
 
 
+def changes(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that each logged load removed and added, led by ``load`` and ``change``.
+
+    Names of loads sort by time, so applying the changes in their order to the
+    store before the first of them gives the store after the last.
+    """
+    logged = spark.read.option("mergeSchema", "true").parquet(os.path.join(path, CHANGES))
+    return logged.select("load", "change", *[name for name in logged.columns if name not in ("load", "change")])
+
+
 def remove_repeats(spark: SparkSession, path: str, keys: Sequence[str] = KEY) -> None:
     """Leave one stored row per key, by the same staged commit as a load."""
     replay_pending(spark, path)
