@@ -20,7 +20,7 @@ from stratus import schemas as S
 from stratus.operators import keys as K
 from stratus.operators import nested as N
 from stratus.operators.ranking import asc, desc
-from stratus.plans import daily, diagnostics, ingest, locations, new_members, reports, requests
+from stratus.plans import daily, diagnostics, ingest, locations, new_members, reports, requests, summaries
 from stratus.session import ensure_utc, scratch_path
 from stratus.sources import responses as R
 from stratus.sources import store
@@ -128,7 +128,10 @@ def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> str:
 # ---- reports -------------------------------------------------------------
 
 def highest_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sort_report(reports.highest_temp(_t(spark, data_dir, "weather")))
+    """The monthly hottest readings, published as table ``highest_temp`` and read back in order."""
+    root = scratch_path(spark, "reports")
+    store.publish_report(spark, reports.highest_temp(_t(spark, data_dir, "weather")), root, "highest_temp", ["city_name", "dt_weather"])
+    return reports.sort_report(store.read_report(spark, root, "highest_temp"))
 
 
 def highest_temp_nulls_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +149,10 @@ def highest_temp_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_date_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weather_date_stats(_t(spark, data_dir, "weather"))
+    """The statistics per timestamp, published as table ``weather_date_stats`` and read back."""
+    root = scratch_path(spark, "reports")
+    store.publish_report(spark, reports.weather_date_stats(_t(spark, data_dir, "weather")), root, "weather_date_stats")
+    return store.read_report(spark, root, "weather_date_stats")
 
 
 def weather_date_stats_nulls_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +206,10 @@ def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locations.geocode_lookup(_t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"))
+    """The place of each location; those without one go to a quarantine table."""
+    tables = _t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer")
+    locations.unresolved_locations(*tables).write.parquet(scratch_path(spark, "unresolved-locations"))
+    return locations.geocode_lookup(*tables)
 
 
 def geocode_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,29 +347,29 @@ def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ingest --------------------------------------------------------------
 
-def _ingest(spark: SparkSession, data_dir: str, as_of: str, days: int) -> ingest.IngestResult:
-    return ingest.ingest(
+def _written_ingest(spark: SparkSession, data_dir: str, as_of: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """The batch and the quarantine of an ingest, written beside each other and read back."""
+    root = scratch_path(spark, "ingest")
+    result = ingest.ingest(
         _t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "history_responses"),
-        as_of, days,
+        as_of, days, os.path.join(root, "requests"),
     )
+    batch_path, rejects_path = os.path.join(root, "weather"), os.path.join(root, "quarantine")
+    ingest.write_ingest(result, batch_path, rejects_path)
+    return store.scan(spark, batch_path, S.WEATHER).select(*S.WEATHER_COLUMNS), spark.read.parquet(rejects_path)
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, AS_OF, DAYS).sorted_batch()
+    return _written_ingest(spark, data_dir, AS_OF, DAYS)[0].orderBy(*KEY)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, AS_OF, DAYS).rejects
+    return _written_ingest(spark, data_dir, AS_OF, DAYS)[1]
 
 
 def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest over every date of 2024, written to a fresh table partitioned
-    by observation date with its quarantine beside it, and read back."""
-    result = _ingest(spark, data_dir, YEAR_END, 365)
-    root = scratch_path(spark, "backfill")
-    batch_path, rejects_path = os.path.join(root, "weather"), os.path.join(root, "quarantine")
-    ingest.write_ingest(result, batch_path, rejects_path)
-    return store.scan(spark, batch_path).select(*S.WEATHER_COLUMNS)
+    """The ingest over every date of 2024, partitioned by observation date."""
+    return _written_ingest(spark, data_dir, YEAR_END, 365)[0]
 
 
 def ingest_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,6 +508,24 @@ def _replay_runs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )[0]
 
 
+def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each observation with the time it was valid."""
+    from stratus.streaming import observations
+
+    path = scratch_path(spark, "located-responses")
+    places = locations.places_by_coordinates(_t(spark, data_dir, "gazetteer"))
+    located = observations.locate(observations.classify(_t(spark, data_dir, "history_responses")), places)
+    located.drop("body").withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).write.parquet(path)
+    return daily.observation_versions(spark.read.parquet(path).where(F.col("status") == S.STATUS_OK))
+
+
+def rolling_temp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and high temperatures of the 30 days up to each date, from stored summaries per date."""
+    path = scratch_path(spark, "date-summaries")
+    summaries.store_summaries(_t(spark, data_dir, "weather"), path)
+    return summaries.trailing_figures(spark.read.parquet(path), 30)
+
+
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that each daily load of the year removed and added, kept as a log by run date."""
     path = scratch_path(spark, "load-changes")

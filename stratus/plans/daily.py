@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -68,8 +69,8 @@ def daily_run(
     ensure_utc(spark)
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
     log.info("daily run for %s to %s", _dt.date.fromisoformat(as_of) - _dt.timedelta(days=days), as_of)
-    result = I.ingest(specs, gazetteer, responses, as_of, days)
     run_dir = os.path.join(work_root, "runs", as_of)
+    result = I.ingest(specs, gazetteer, responses, as_of, days, os.path.join(run_dir, "requests"))
     batch_path = os.path.join(run_dir, "batch")
     rejects_path = os.path.join(run_dir, "quarantine")
     I.write_ingest(result, batch_path, rejects_path)
@@ -271,3 +272,29 @@ def update_reports(spark: SparkSession, history: DataFrame, changes: DataFrame,
     stats = store.read_report(spark, reports_root, "weather_date_stats")
     fresh = reports.weather_date_stats(history.join(stamps, "dt_weather", "left_semi"))
     store.publish_report(spark, stats.join(stamps, "dt_weather", "left_anti").unionByName(fresh), reports_root, "weather_date_stats")
+
+
+def observation_versions(located: DataFrame) -> DataFrame:
+    """Every version of each observation with the time from which and until which it was the latest fetch.
+
+    ``located`` holds usable responses with their place. Of several responses
+    fetched for a key at the same moment the one with the highest
+    ``response_id`` counts. The current version has no ``valid_to``.
+    """
+    rows = I.flat_rows(located, extra=["fetched_at", "response_id"])
+    carry = [name for name in rows.columns if name not in (*I.KEY, "fetched_at")]
+    versions = top_per_group(rows, [*I.KEY, "fetched_at"], [desc("response_id")], carry)
+    following = F.lead("fetched_at").over(W.partitionBy(*I.KEY).orderBy("fetched_at"))
+    return versions.withColumn("valid_to", following).select(
+        F.col("fetched_at").alias("valid_from"), "valid_to", "response_id", *S.WEATHER_COLUMNS
+    )
+
+
+def known_at(versions: DataFrame, moments: Sequence[_dt.datetime]) -> DataFrame:
+    """The rows known at each of a list of moments (UTC), led by ``moment``.
+
+    Every version finds its moments in the list itself, without a join.
+    """
+    listed = F.array(*[F.lit(moment).cast("timestamp_ntz") for moment in sorted(set(moments))]).cast("array<timestamp_ntz>")
+    known = F.filter(listed, lambda moment: (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to"))))
+    return versions.select(F.explode(known).alias("moment"), "*")

@@ -67,14 +67,23 @@ def observation_rows(cells: DataFrame, extra_order: list | None = None) -> DataF
     return top_per_group(ok, KEY, order, carry)
 
 
-def ingest(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, as_of: str, days: int) -> IngestResult:
-    """Plan the ingest of a window ending at ``as_of`` and covering ``days`` + 1 dates."""
+def ingest(
+    specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, as_of: str, days: int, requests_path: str | None = None
+) -> IngestResult:
+    """Plan the ingest of a window ending at ``as_of`` and covering ``days`` + 1 dates.
+
+    With ``requests_path`` the decided requests are written there first, so
+    that batch and quarantine read them and every response is decoded once.
+    """
     if days < 0:
         raise ValueError(f"days must be >= 0, got {days}")
     resolved = locations.geocode_lookup(specs, gazetteer)
     names = ["city_name", "state_name", "country_code"]
     grid = requests.request_grid(resolved, as_of, days, carry=names)
     cells = requests.decided_cells(grid, responses, as_of, days, carry=names)
+    if requests_path is not None:
+        cells.drop("rain", "weather").write.mode("overwrite").parquet(requests_path)
+        cells = specs.sparkSession.read.parquet(requests_path)
     batch = flat_rows(observation_rows(cells))
     spec_text = specs.select("location_id", "spec")
     failed = cells.where(F.col("status") != S.STATUS_OK).join(spec_text, "location_id").select(*REJECT_COLUMNS)
