@@ -212,6 +212,11 @@ def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.geocode_lookup(*tables)
 
 
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested specs for the locations that resolve nowhere."""
+    return locations.repair_locations(_t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"))
+
+
 def geocode_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.geocode_candidates(_t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"))
 
@@ -579,6 +584,17 @@ def response_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.current_counts(spark, os.path.join(root, "reports"))
 
 
+def overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily requests of the year that no response answered within five days, reported by a stream."""
+    from stratus.streaming import overdue
+
+    root = scratch_path(spark, "overdue")
+    cells = requests.year_cells(_t(spark, data_dir, "location_specs"), _t(spark, data_dir, "gazetteer"), YEAR_START, YEAR_END)
+    asked = daily.staged(spark, cells.withColumn("asked_at", F.timestamp_seconds("request_dt")), os.path.join(root, "asked"))
+    stored = daily.staged(spark, overdue.answers(_t(spark, data_dir, "history_responses")), os.path.join(root, "stored"))
+    return overdue.replay_overdue(spark, asked, stored, os.path.join(root, "stream"), ["2024-05-01", "2024-09-01"], DAYS + 1)
+
+
 # ---- relational store ----------------------------------------------------
 
 def jdbc_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ statistics show to be small and shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import location as L
@@ -171,3 +174,50 @@ def nearest_place(responses: DataFrame, gazetteer: DataFrame, max_km: float) ->
     return responses.select("response_id", "lat", "lon").join(nearest, ["lat", "lon"], "left").select(
         "response_id", "lat", "lon", "place_id", "city_name", "distance_km"
     )
+
+
+def _comparable(text: Column) -> Column:
+    """A text in composed Unicode form and lower case, without outer spaces; null counts as empty."""
+
+    @F.pandas_udf("string")
+    def composed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: unicodedata.normalize("NFC", text).lower().strip(" "))
+
+    return composed(F.coalesce(text, F.lit("")))
+
+
+def _shortened(text: str) -> Column:
+    """The text itself and all texts that lack one of its characters.
+
+    Two texts that are one edit apart always have one of these in common.
+    """
+    at = F.sequence(F.lit(1), F.length(text))
+    return F.array_distinct(F.concat(F.array(text), F.transform(at, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))))
+
+
+def repair_locations(specs: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """A corrected spec for each location that resolves nowhere, from the most similar place name.
+
+    Case, outer spaces and Unicode form are ignored. A name, or one of a
+    place's local names, may be one edit away from the city; state and
+    country must agree where the spec gives them. Fewer edits win, then the
+    lowest ``place_id``. Without a similar place the suggestion is null.
+    """
+    unresolved = unresolved_locations(specs, gazetteer).select("location_id", "spec")
+    parts = unresolved.where("spec is not null").select(
+        "location_id", *[_comparable(L.spec_part("spec", i)).alias(name) for i, name in enumerate(("city", "state", "country"), 1)]
+    )
+    names = F.concat(F.array("name"), F.coalesce(F.map_values("local_names"), F.array().cast("array<string>")))
+    place = F.struct("place_id", F.concat_ws(",", "name", F.coalesce("state", F.lit("")), "country").alias("corrected_spec"))
+    known = gazetteer.select(place.alias("place"), "state", "country", F.explode(names).alias("known")).where("known is not null")
+    known = known.select(
+        "place", _comparable(F.col("known")).alias("known"), _comparable(F.col("country")).alias("g_country"),
+        F.when(F.col("state").isNotNull(), _comparable(F.col("state"))).alias("g_state"),
+    ).distinct()
+    longest = known.agg(F.max(F.length("known"))).first()[0] or 0
+    asked = parts.where((F.col("city") != "") & (F.length("city") <= longest + 1)).select("*", F.explode(_shortened("city")).alias("part"))
+    pairs = asked.join(known.select("*", F.explode(_shortened("known")).alias("part")), "part")
+    fits = ((F.col("state") == "") | (F.col("state") == F.col("g_state"))) & ((F.col("country") == "") | (F.col("country") == F.col("g_country")))
+    pairs = pairs.where(fits).withColumn("edits", F.levenshtein("city", "known")).where("edits <= 1")
+    best = pairs.groupBy("location_id").agg(F.min(F.struct("edits", "place.place_id", "place.corrected_spec")).alias("best"))
+    return unresolved.join(best, "location_id", "left").select("location_id", "spec", "best.place_id", "best.edits", "best.corrected_spec")

@@ -2,7 +2,9 @@
 
 import datetime
 import math
+import os
 import random
+import unicodedata
 
 import pandas as pd
 import pytest
@@ -13,7 +15,8 @@ from stratus import jobs
 from stratus.operators.asof import latest_before
 from stratus.operators.nearest import nearest_places
 from stratus.operators.ranking import desc
-from stratus.plans import locations, requests
+from stratus.plans import daily, ingest, locations, requests, summaries
+from stratus.sources.tables import read_table
 
 
 def test_latest_earlier_reading_equals_a_nested_loop(spark):
@@ -115,3 +118,99 @@ def test_missing_days_as_ranges(spark, data_dir):
     after = {(row.place_id, row.last_date + datetime.timedelta(days=1)) for row in ranges}
     assert not after & {(row.place_id, row.first_date) for row in ranges}
     assert requests.refetch_ranges(jobs.missing_requests(spark, data_dir).where("false")).count() == 0
+
+
+def test_versions_give_what_was_known_at_each_moment(spark, data_dir, usable):
+    known_places = set(duckdb_over(data_dir).execute("select lat, lon from gazetteer").fetchall())
+    located = [row for row in usable if (row["lat"], row["lon"]) in known_places]
+    fetched = sorted(row["fetched_at"].to_pydatetime() for row in located)
+    moments = [fetched[0] - datetime.timedelta(seconds=1), *fetched[:: len(fetched) // 5], fetched[-1]]
+    versions = jobs.observation_versions(spark, data_dir).persist()
+    got = {}
+    for row in daily.known_at(versions, [*moments, moments[1]]).select("moment", "latitude", "longitude", "dt", "response_id", "temp").collect():
+        assert (row.moment, *row[1:4]) not in got, "one version of a key is known at a time"
+        got[row.moment, *row[1:4]] = (row.response_id, row.temp)
+    want = {}
+    for moment in moments:
+        for row in sorted((row for row in located if row["fetched_at"] <= moment), key=lambda row: (row["fetched_at"], row["response_id"])):
+            want[moment, row["lat"], row["lon"], row["dt"]] = (row["response_id"], row["temp"])
+    assert got == want
+    assert versions.count() == len({(row["lat"], row["lon"], row["dt"], row["fetched_at"]) for row in located})
+
+
+def test_figures_from_date_summaries_are_close_to_exact_ones(spark, data_dir):
+    rows = duckdb_over(data_dir).execute("select dt_weather::date, temp, (latitude, longitude) from weather").fetchall()
+    got = jobs.rolling_temp_summary(spark, data_dir).collect()
+    assert {row.end_date for row in got} == {row[0] for row in rows} and len(got) == len({row[0] for row in rows})
+    for row in got:
+        window = [r for r in rows if 0 <= (row.end_date - r[0]).days < 30]
+        temps = [temp for _, temp, _ in window if temp is not None]
+        assert row.readings == len(temps) and row.places == pytest.approx(len({str(place) for *_, place in window}), rel=0.05)
+        for value, rank in ((row.median_temp, 0.5), (row.p90_temp, 0.9)) if temps else ():
+            assert sum(t < value for t in temps) <= (rank + 0.02) * len(temps) and sum(t <= value for t in temps) >= (rank - 0.02) * len(temps)
+
+
+def test_summaries_of_other_dates_stay(spark, tmp_path):
+    """Made-up history; the second load holds one date only, without temperatures."""
+    path, schema = str(tmp_path / "summaries"), "latitude double, longitude double, dt_weather timestamp_ntz, temp double"
+    day = datetime.datetime(2024, 3, 1)
+    later = day + datetime.timedelta(days=1)
+    summaries.store_summaries(spark.createDataFrame([(1.0, 2.0, day, 3.0), (1.0, 2.0, later, 5.0), (1.0, 3.0, later, 7.0)], schema), path)
+    summaries.store_summaries(spark.createDataFrame([(1.0, 2.0, later, None)], schema), path)
+    stored = spark.read.parquet(path)
+    assert [tuple(row)[1:4] for row in summaries.trailing_figures(stored, 1).orderBy("end_date").collect()] == [(1, 3.0, 3.0), (0, None, None)]
+    assert [tuple(row)[1:4] for row in summaries.trailing_figures(stored, 2).orderBy("end_date").collect()] == [(1, 3.0, 3.0)] * 2
+
+
+def test_overdue_requests(spark, data_dir, usable):
+    places = duckdb_over(data_dir).execute("select distinct place_id, latitude, longitude from (" + locations.GEOCODE_LOOKUP_SQL + ")").fetchall()
+    start, five = datetime.datetime(2024, 1, 1), datetime.timedelta(days=5)
+    in_time = {(r["lat"], r["lon"], r["request_dt"]) for r in usable if r["fetched_at"] < pd.Timestamp(r["request_dt"], unit="s") + five}
+    want = {
+        (*place, 1704067200 + day * 86400, start + datetime.timedelta(days=day) + five)
+        for place in places for day in range(366) if (*place[1:], 1704067200 + day * 86400) not in in_time
+    }
+    got = [tuple(row) for row in jobs.overdue_requests(spark, data_dir).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def plain_edits(a, b):
+    """0, 1 or 2 for more edits between two texts."""
+    if a == b:
+        return 0
+    short, long = sorted((a, b), key=len)
+    replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+    return 1 if replaced or any(long[:i] + long[i + 1 :] == short for i in range(len(long))) else 2
+
+
+def test_repaired_locations(spark, data_dir):
+    con = duckdb_over(data_dir)
+    resolved = {row[0] for row in con.execute("select location_id from (" + locations.GEOCODE_LOOKUP_SQL + ")").fetchall()}
+    places = con.execute("select place_id, name, state, country, map_values(local_names) from gazetteer").fetchall()
+    extra = spark.createDataFrame([(-1, " , ,"), (-2, None), (-3, f"  {places[0][1].upper()}x ,,")], "location_id long, spec string")
+    specs = read_table(spark, data_dir, "location_specs").select("location_id", "spec").union(extra)
+
+    def plain(text):
+        return unicodedata.normalize("NFC", text or "").lower().strip(" ")
+
+    want = {}
+    for location_id, spec in specs.collect():
+        if location_id in resolved:
+            continue
+        city, state, country = map(plain, [*(spec or "").split(","), "", ""][:3])
+        fitting = [
+            (min(plain_edits(city, plain(name)) for name in [place[1], *(place[4] or [])] if name is not None), *place[:4])
+            for place in places
+            if city and (not state or place[2] is not None and state == plain(place[2])) and (not country or country == plain(place[3]))
+        ]
+        edits, place_id, name, in_state, in_country = min((f for f in fitting if f[0] < 2), default=[None] * 5)
+        want[location_id] = (spec, place_id, edits, None if place_id is None else f"{name},{in_state or ''},{in_country}")
+    got = locations.repair_locations(specs, read_table(spark, data_dir, "gazetteer")).collect()
+    assert len(got) == len(want) and {row[0]: tuple(row[1:]) for row in got} == want and want[-3][2] == 1
+
+
+def test_an_ingest_decodes_each_response_once(spark, data_dir, tmp_path):
+    tables = [read_table(spark, data_dir, name) for name in ("location_specs", "gazetteer", "history_responses")]
+    result = ingest.ingest(*tables, "2024-06-30", 4, str(tmp_path / "requests"))
+    read = {os.path.basename(os.path.dirname(file)) for file in (*result.batch.inputFiles(), *result.rejects.inputFiles())}
+    assert "requests" in read and not any("history_responses" in file for file in (*result.batch.inputFiles(), *result.rejects.inputFiles()))
