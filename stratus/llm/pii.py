@@ -62,6 +62,11 @@ def is_iban(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (remainder == 1)
 
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Matches placed by one fold.
+BLOCK_MATCHES = 64
+
+
 @dataclass(frozen=True)
 class Kind:
     """A sort of personal data.
@@ -87,14 +92,8 @@ SCORED_KINDS = (
 )
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of ``(start, end, value)``.
-
-    The texts between the matches give the positions.
-    """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    spans = "array<struct<start:int,end:int,value:string>>"
+def _folded(pieces: Column) -> Column:
+    """Places of some matches counted from the first piece, and the length of all pieces in ``at``."""
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -102,14 +101,36 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Leftmost non-overlapping matches as an array of ``(start, end, value)``.
+
+    The texts between the matches give the positions. Adding to an array
+    copies it, so matches are placed in blocks and the blocks then moved to
+    where they belong; the time taken grows with the number of matches only.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
     pieces = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    placed = F.aggregate(
-        F.filter(pieces, lambda piece: piece["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans")),
-        step,
-        lambda state: state["spans"],
-    )
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(spans))
+    pieces = F.filter(pieces, lambda piece: piece["value"].isNotNull())
+
+    def blocks(pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pieces) / BLOCK_MATCHES).cast("int"))
+        return F.transform(numbers, lambda number: _folded(F.slice(pieces, number * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES))))
+
+    def moved(blocks: Column) -> Column:
+        ends = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + block["at"]))
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), lambda block, by: F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value")
+        ))))
+
+    # One-element arrays bind their element to a name, so that it is computed once and not for every block.
+    placed = F.transform(F.transform(F.array(pieces), blocks), moved)[0]
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(SPANS))
 
 
 def _confirmed(text: Column, kind: Kind, order: int) -> Column:
