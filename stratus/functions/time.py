@@ -23,12 +23,6 @@ def date_to_epoch(day: Column | str) -> Column:
     return F.unix_seconds(c.cast("timestamp")).cast("long")
 
 
-def utc_day(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
-
-
 def obs_date_of_epoch(epoch: Column | str) -> Column:
     """UTC calendar date of a Unix-seconds value."""
     c = F.col(epoch) if isinstance(epoch, str) else epoch
@@ -44,9 +38,3 @@ def window_dates(as_of: str, days: int) -> Column:
         raise ValueError(f"days must be >= 0, got {days}")
     end = F.to_date(F.lit(as_of))
     return F.sequence(F.date_sub(end, days), end)
-
-
-def midnight_epoch(day: Column | str) -> Column:
-    """Unix seconds of a date's UTC midnight, as bigint."""
-    c = F.col(day) if isinstance(day, str) else day
-    return F.unix_date(c).cast("long") * F.lit(86400).cast("long")

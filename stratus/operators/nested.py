@@ -6,7 +6,7 @@ Everything is planned from ``df.schema`` on the driver and runs as plain
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,15 @@ def _check_unique(names: Sequence[str]) -> None:
         seen.add(n)
 
 
-def flatten_struct(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "_") -> DataFrame:
+def flatten_struct(
+    df: DataFrame, columns: Sequence[str] | None = None, sep: str = "_", map_keys: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Replace each object column, in its place, by one ``parent_member`` column per member.
 
     ``columns`` limits the work to the named columns; by default every
     struct column is flattened one level. A missing object gives nulls.
-    Map columns are flattened over the keys that occur in the data.
+    A map column gives one column for each of its keys in ``map_keys``, since
+    its schema does not name them; one without an entry there is an error.
     A resulting name equal to an existing column raises ``ValueError``.
     """
     targets = set(columns) if columns is not None else None
@@ -45,12 +48,11 @@ def flatten_struct(df: DataFrame, columns: Sequence[str] | None = None, sep: str
                 out.append(_quoted(name).getField(sub.name).alias(new))
                 names.append(new)
         elif wanted and isinstance(dtype, MapType):
-            keys = sorted(
-                r[0] for r in df.select(F.explode(F.map_keys(_quoted(name)))).distinct().collect()
-            )
-            for k in keys:
+            if name not in (map_keys or {}):
+                raise ValueError(f"name the keys of map column {name!r} in map_keys")
+            for k in map_keys[name]:
                 new = f"{name}{sep}{k}"
-                out.append(F.element_at(_quoted(name), F.lit(k)).alias(new))
+                out.append(F.try_element_at(_quoted(name), F.lit(k)).alias(new))
                 names.append(new)
         else:
             out.append(_quoted(name))
@@ -73,7 +75,7 @@ def is_nested(df: DataFrame) -> bool:
     return any(isinstance(f.dataType, (StructType, ArrayType, MapType)) for f in df.schema.fields)
 
 
-def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
+def flatten_nested(df: DataFrame, sep: str = "_", map_keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Flatten completely: objects become prefixed columns in place and lists
     become rows, repeated until no column is nested.
 
@@ -85,5 +87,5 @@ def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
         for name in arrays:
             df = explode_array(df, name)
         if any(isinstance(f.dataType, (StructType, MapType)) for f in df.schema.fields):
-            df = flatten_struct(df, sep=sep)
+            df = flatten_struct(df, sep=sep, map_keys=map_keys)
     return df

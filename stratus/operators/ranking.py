@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, TimestampNTZType, TimestampType
 
+from stratus.session import scratch_path
+
 
 @dataclass(frozen=True)
 class Order:
@@ -106,12 +108,6 @@ def top_struct(order_df: DataFrame, order: Sequence[Order], carry: Sequence[str]
     return F.min(value)
 
 
-def rank_within(df: DataFrame, partition_cols: Sequence[str | Column], order: Sequence[Order], name: str = "rn") -> DataFrame:
-    """Number the rows of each partition from 1 under ``order``."""
-    w = Window.partitionBy(*partition_cols).orderBy(*[o.spark_order() for o in order])
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def rank_spread(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Order], name: str = "rn") -> DataFrame:
     """``row_number`` within groups, for groups that may not fit one task.
 
@@ -125,17 +121,15 @@ def rank_spread(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Or
     allows.
 
     Task numbers and positions depend on how the rows were split, so the
-    tagged rows are checkpointed to the session's checkpoint folder before
-    they are used twice: a recomputed task can never give a row another
-    position.
+    tagged rows are written to the session's shared folder before they are
+    used twice: a recomputed task can never give a row another position.
     """
-    from stratus.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
+    path = scratch_path(df.sparkSession, "ranked-rows")
     terms = [F.col(c).asc_nulls_first() for c in partition_cols] + [o.spark_order() for o in order]
     spread = df.repartitionByRange(*terms).sortWithinPartitions(*terms)
     tagged = spread.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     runs = tagged.groupBy("_task", *partition_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*partition_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

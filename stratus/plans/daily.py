@@ -108,7 +108,7 @@ def replay_cells(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, y
         "*", F.explode(F.sequence(F.date_sub("run_date", days), F.col("run_date"))).alias("_day")
     ).select(
         "location_id", "place_id", "latitude", "longitude", *NAMES, "run_date",
-        T.midnight_epoch("_day").alias("request_dt"), F.lit(requests.REQUEST_UNITS).alias("units"),
+        T.date_to_epoch("_day").alias("request_dt"), F.lit(requests.REQUEST_UNITS).alias("units"),
     )
     answers = requests.best_responses(R.decode(resp), [*requests.ANSWER_KEY, "run_date"])
     return requests.decide(

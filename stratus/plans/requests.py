@@ -70,7 +70,7 @@ def request_grid(resolved: DataFrame, as_of: str, days: int, carry: Sequence[str
         "place_id",
         "latitude",
         "longitude",
-        T.midnight_epoch("_day").alias("request_dt"),
+        T.date_to_epoch("_day").alias("request_dt"),
         F.lit(REQUEST_UNITS).alias("units"),
         *carry,
     )
@@ -187,7 +187,7 @@ def year_cells(specs: DataFrame, gazetteer: DataFrame, first: str, last: str) ->
     days = (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(first)).days
     places = locations.geocode_lookup(specs, gazetteer).select("place_id", "latitude", "longitude").distinct()
     dated = places.select("*", F.explode(T.window_dates(last, days)).alias("_day"))
-    return dated.select("place_id", "latitude", "longitude", T.midnight_epoch("_day").alias("request_dt"))
+    return dated.select("place_id", "latitude", "longitude", T.date_to_epoch("_day").alias("request_dt"))
 
 
 def missing_requests(specs: DataFrame, gazetteer: DataFrame, responses: DataFrame, year_start: str, year_end: str) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from stratus.functions import time as T
 from stratus.operators import keys as K
 from stratus.operators import nested as N
 from stratus.operators.ranking import asc, desc, top_per_group
@@ -132,3 +134,19 @@ def test_rank_spread_numbers_a_hot_group_across_tasks(spark):
         ordered = sorted(group, key=lambda r: (_sort_key(r[1], True, True), r[2]))
         want += [(r[0], r[1], r[2], i + 1) for i, r in enumerate(ordered)]
     assert got == sorted(want, key=repr)
+
+
+def test_dates_and_timestamps_become_epochs(spark):
+    times = spark.range(1).select(
+        F.expr("date '2024-02-29'").alias("day"), F.expr("timestamp_ntz '2024-02-29 12:00:01.9'").alias("time"),
+        F.expr("timestamp '1969-12-31 23:59:59'").alias("early"), F.lit(None).cast("date").alias("none"),
+    )
+    assert tuple(times.select(*[T.date_to_epoch(name) for name in times.columns]).first()) == (1709164800, 1709208001, -1, None)
+
+
+def test_map_columns_are_flattened_over_named_keys(spark):
+    names = spark.sql("select 1 as id, map('de', 'Wien', 'en', 'Vienna') as name union all select 2, null")
+    flat = N.flatten_nested(names, map_keys={"name": ["en", "fr"]})
+    assert flat.columns == ["id", "name_en", "name_fr"] and {tuple(row) for row in flat.collect()} == {(1, "Vienna", None), (2, None, None)}
+    with pytest.raises(ValueError, match="map_keys"):
+        N.flatten_struct(names)
