@@ -87,9 +87,10 @@ def trie_edges(words: DataFrame) -> DataFrame:
 
     beginnings = words.select("word", F.posexplode(prefixes("word")).alias("at", "prefix"))
     beginnings = beginnings.select("word", "prefix", (F.col("at") + 1).alias("depth"))
-    following = F.substring("word", F.col("depth") + 1, F.lit(1))
+    # The code of the next character, 0 at the end: numbers are aggregated without sorting.
+    following = F.ascii(F.substring("word", F.col("depth") + 1, F.lit(1)))
     nodes = beginnings.groupBy("prefix").agg(F.min(following).alias("first"), F.max(following).alias("last"))
-    nodes = nodes.where((F.col("first") != F.col("last")) | (F.col("first") == ""))
+    nodes = nodes.where((F.col("first") != F.col("last")) | (F.col("first") == 0))
     paths = beginnings.join(nodes, "prefix", "left_semi").groupBy("word").agg(F.sort_array(F.collect_set("depth")).alias("ends"))
     starts = F.concat(F.array(F.lit(0)), F.col("ends"))
     steps = paths.select("word", F.posexplode(F.arrays_zip(F.slice(starts, F.lit(1), F.size("ends")).alias("start"), "ends")).alias("level", "step"))
