@@ -66,11 +66,15 @@ def word_counts(docs: DataFrame, least_length: int = 6, least_count: int = 5) ->
     return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
-def prefix_hashes(word: str) -> np.ndarray:
-    """Hashes of a word's beginnings of one character up to the whole word."""
-    sums = byte_sums(np.frombuffer(word.encode("utf-32-le"), np.uint32))
-    ends = np.arange(1, len(sums))
-    return mix(range_hash(sums, np.zeros_like(ends), ends)).view(np.int64)
+def prefix_hashes(words: pd.Series) -> pd.Series:
+    """For each word the hashes of its beginnings, from one character up to the whole word."""
+    if words.empty:
+        return pd.Series([], dtype=object)
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    lengths = words.str.len().to_numpy()
+    ends = np.cumsum(lengths)
+    hashes = mix(range_hash(byte_sums(codes), np.repeat(ends - lengths, lengths), np.arange(1, len(codes) + 1)))
+    return pd.Series(np.split(hashes.view(np.int64), ends[:-1]), dtype=object)
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def trie_edges(words: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def prefixes(words: pd.Series) -> pd.Series:
-        return pd.Series([prefix_hashes(word) for word in words], dtype=object)
+        return prefix_hashes(words)
 
     beginnings = words.select("word", F.posexplode(prefixes("word")).alias("at", "prefix"))
     beginnings = beginnings.select("word", "prefix", (F.col("at") + 1).alias("depth"))
@@ -165,8 +169,9 @@ def near_words(words: DataFrame) -> DataFrame:
         left = F.length("word") - F.col("position")
         found = states.where(F.col("ends") & (left == 1 - F.col("edits")))
         pairs = pairs.union(found.select("word", F.col("node").alias("near")))
-    one_way = pairs.select(*[_unmarked(name).alias(name) for name in ("word", "near")])
-    return one_way.union(one_way.select("near", "word")).distinct()
+    word, near = _unmarked("word"), _unmarked("near")
+    both = F.array(*[F.struct(a.alias("word"), b.alias("near")) for a, b in ((word, near), (near, word))])
+    return pairs.select(F.explode(both).alias("pair")).select("pair.*").distinct()
 
 
 def _unmarked(name: str) -> Column:
