@@ -5,15 +5,12 @@ earlier: in a document with a smaller id, or further ahead in the same one.
 
 1. Texts are cut into pieces by anchor, so that equal passages meet. A piece
    that equals an earlier one as a whole is a repeat; most are found before
-   the shuffle, among the texts of one batch.
-2. Pieces that share an anchor but differ are compared by suffix order. The
-   Burrows-Wheeler transforms of all pieces are merged: starting from the
-   plain texts, each step sorts the merged order stably by the bytes in front
-   of its suffixes. After each step, neighbours with a common prefix of the
-   length reached form an interval; suffixes alone in theirs leave. What is
-   left at the passage length are the repeated passages. Where very many
-   pieces share an anchor, such as a common phrase, they are not gathered;
-   each of their passages is matched by its own hash instead.
+   the shuffle, among the texts of one batch. The others are sorted by anchor
+   and content over all tasks, so an anchor that many texts share, such as a
+   common phrase, is not gathered in one.
+2. Pieces that share an anchor but differ are cut again by longer anchors,
+   which parts common phrases by what surrounds them. Pieces that still meet
+   others are compared by merging the Burrows-Wheeler transforms of shards.
 3. The repeats of a document are joined to its text and cut out.
 
 Null and empty texts have nothing to remove. Rows that share an id but not
@@ -29,23 +26,33 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stratus.llm.anchors import Pieces, cut_pieces
-from stratus.llm.words import byte_sums, mix, range_hash
+from stratus.llm.transforms import STEP, repeated_passages, transform
+from stratus.llm.words import mix
 
 PASSAGE_BYTES = 100
+#: Pieces are compared once they hold this many bytes, in shards of at most ``SHARD_BYTES`` or one piece.
 MERGED_BYTES = 1 << 21
-#: Up to this many pieces with one anchor are compared in one task.
-CROWD = 500
-#: Ends each piece; the byte never occurs in UTF-8.
-END = 0xFF
+SHARD_BYTES = 1 << 18
+#: Length of the second anchors, as a share of the passage.
+LONG_ANCHOR = 0.64
 #: Stands for a missing id, so that such documents come first.
 NO_ID = -(1 << 63)
-PIECE_COLUMNS = ("anchor", "content", "first", "last")
 SPREAD = 1_000_003
 SMALL_ANCHORS = (1 << 24) - 1
+KEY = ["doc_id", "text_key"]
+PLACED = "doc_id long, text_key long, span long"
+
+
+def pack(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Where the first and the last passage of a run start, as one number in the order of the first."""
+    return first.astype(np.int64) << 32 | last
+
+
+def unpack(span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return span >> 32, span & 0xFFFFFFFF
 
 
 def known_repeats(pieces: Pieces, document: np.ndarray) -> np.ndarray:
@@ -60,87 +67,120 @@ def known_repeats(pieces: Pieces, document: np.ndarray) -> np.ndarray:
     return known
 
 
-def spread_known(known: np.ndarray, anchor: np.ndarray, pieces: Pieces, row: np.ndarray) -> np.ndarray:
-    """The anchors, but for known repeats one of many small numbers, so that a common one gathers few rows."""
-    small = mix((pieces.content + row * SPREAD + pieces.first).view(np.uint64)).view(np.int64) & SMALL_ANCHORS
-    return np.where(known, small, anchor)
+def cut_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The pieces of a batch of documents; neighbouring known repeats are one row without content.
 
+    Those have one of many small numbers for an anchor, so that they spread.
+    """
+    found = [cut_pieces(content.as_py(), length) for content in batch.column("content")]
+    rows = np.repeat(np.arange(len(found)), [len(pieces.first) for pieces in found])
+    anchor, content, first, last = (np.concatenate([getattr(own, name) for own in found]) for name in Pieces.__annotations__)
+    documents = batch.select(KEY)
+    rank = documents.to_pandas().groupby(KEY).ngroup().to_numpy()
+    known = known_repeats(Pieces(anchor, content, first, last), rank[rows])
+    goes_on = known[1:] & known[:-1] & (rows[1:] == rows[:-1])
+    opens, closes = np.append(True, ~goes_on)[: len(rows)], np.append(~goes_on, True)[: len(rows)]
+    small = mix((content + rows * SPREAD + first).view(np.uint64)).view(np.int64) & SMALL_ANCHORS
+    anchor = np.where(known, small, anchor)[opens]
+    return pa.RecordBatch.from_arrays(
+        [*documents.take(pa.array(rows[opens])).columns, pa.array(anchor)]
+        + [pa.array(content[opens], mask=known[opens]), pa.array(pack(first[opens], last[closes]))],
+        names=[*KEY, "anchor", "content", "span"],
+    )
 
-def single_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Every passage of ``pieces`` with a hash of it and its piece's anchor in ``passage``.
 
-    A passage that equals an earlier one among them is ``known`` to be a repeat.
-    """
-    hashes = []
-    for piece in pieces["piece"]:
-        sums = byte_sums(np.frombuffer(piece, np.uint8))
-        starts = np.arange(len(piece) - length + 1)
-        hashes.append(range_hash(sums, starts, starts + length))
-    counts = np.array([len(own) for own in hashes], dtype=np.int64)
-    row = np.repeat(np.arange(len(pieces)), counts)
-    first = pieces["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    passage = mix(np.concatenate(hashes) ^ mix(pieces["anchor"].to_numpy().view(np.uint64))[row]).view(np.int64)
-    document = pieces.groupby(["doc_id", "text_key"]).ngroup().to_numpy()[row]
-    single = Pieces(passage, passage, first, first)
-    known = known_repeats(single, document)
-    found = pieces[["doc_id", "text_key"]].iloc[row].reset_index(drop=True)
-    return found.assign(first=first, passage=spread_known(known, passage, single, row), known=known)
-
-
-def repeated_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where passages start that occur more than once in ``text``, and a number for each passage.
-
-    ``text`` is the pieces with ``END`` after each; no passage crosses it.
-    ``length`` is even, as the order is refined by two bytes at a time.
+def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tell repeats from pieces to compare, among pieces sorted by anchor, content and place, some ``known`` repeats.
+
+    The earliest of equal pieces is compared if its anchor has other content
+    too; the others are repeats. Where the rows begin and end, an anchor may
+    go on in another task and counts as having other content.
     """
-    ahead = text[:-1].astype(np.uint16) << 8 | text[1:]
-    inside = (text[:-1] != END) & (text[1:] != END)
-    order = np.arange(2, len(text) + 1, dtype=np.int32)
-    interval = np.zeros(len(order), dtype=np.int32)
-    for _ in range(length // 2):
-        order = order - 2
-        usable = (order >= 0) & inside[order]
-        order, interval = order[usable], interval[usable]
-        if not len(order):
-            break
-        transform = ahead[order]
-        refined = np.argsort(transform, kind="stable")
-        order, interval, transform = order[refined], interval[refined], transform[refined]
-        opens = np.ones(len(order) + 1, dtype=bool)
-        opens[1:-1] = (transform[1:] != transform[:-1]) | (interval[1:] != interval[:-1])
-        shared = ~(opens[:-1] & opens[1:])
-        interval = np.cumsum(opens[:-1], dtype=np.int32)[shared]
-        order = order[shared]
-    return order, interval
+    head, met = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if head is None else pd.concat([head, batch], ignore_index=True)
+        known, anchor, content = (rows[name].to_numpy() for name in ("known", "anchor", "content"))
+        opens = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))))
+        same = anchor[opens][1:] == anchor[opens][:-1]
+        before, after = np.append(met, same), np.append(same, False)
+        earliest = np.repeat(opens, np.diff(np.append(opens, len(rows))))
+        place = rows[[*KEY, "span"]].to_numpy()
+        repeat = known | (place != place[earliest]).any(axis=1)
+        compared = np.zeros(len(rows), dtype=bool)
+        compared[opens] = (before | after) & ~known[opens]
+        head, met = rows.iloc[opens[-1:]], before[-1]
+        repeat[opens[-1]] = compared[opens[-1]] = False
+        yield rows.loc[repeat | compared, [*KEY, "span"]].assign(repeat=repeat[repeat | compared])
+    if head is not None:
+        yield head[[*KEY, "span"]].assign(repeat=head["known"])
+
+
+def cut_again(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Cut the bytes in ``piece``, which start at ``first`` of their document, by longer anchors."""
+    begins = np.cumsum([0, *map(len, pieces["piece"])])[:-1]
+    joined = b"".join(pieces["piece"])
+    found = cut_pieces(joined, length, int(length * LONG_ANCHOR), begins)
+    owner = np.searchsorted(begins, found.first, side="right") - 1
+    return pd.DataFrame(
+        {name: pieces[name].to_numpy()[owner] for name in KEY}
+        | {"anchor": found.anchor, "first": pieces["first"].to_numpy()[owner] + found.first - begins[owner]}
+        | {"piece": [joined[first : last + length] for first, last in zip(found.first.tolist(), found.last.tolist())]}
+    )
 
 
 def later_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Runs of passage starts in ``pieces`` that have an equal passage starting earlier.
+    """Runs of passages in ``pieces`` that have an equal passage starting earlier.
 
-    ``pieces`` has ``doc_id``, ``text_key``, ``first`` (where the piece starts) and its bytes in ``piece``.
+    ``pieces`` has the document, ``anchor``, ``first`` (where the piece starts) and its bytes in ``piece``.
+    Equal passages have equal anchors and never lie in one piece, so pieces alone with their anchor are left out.
     """
-    text = np.frombuffer(b"".join(piece + b"\xff" for piece in pieces["piece"]), np.uint8)
+    pieces = pieces[pieces["anchor"].duplicated(keep=False)]
+    if not len(pieces):
+        return pd.DataFrame({name: np.zeros(0, np.int64) for name in [*KEY, "span"]})
     begins = np.concatenate(([0], np.cumsum(pieces["piece"].str.len().to_numpy() + 1)))
-    starts, passage = repeated_suffixes(text, length)
+    text = np.frombuffer(b"".join(piece + b"\xff" for piece in pieces["piece"]), np.uint8)
+    cuts = np.unique(begins[np.searchsorted(begins, np.arange(0, len(text), SHARD_BYTES))])
+    shards = [transform(shard, length) for shard in np.split(text, cuts[(cuts > 0) & (cuts < len(text))])]
+    starts, passage = repeated_passages(shards, length)
     owner = np.searchsorted(begins, starts, side="right") - 1
-    document = pieces.groupby(["doc_id", "text_key"], dropna=False, sort=True).ngroup().to_numpy()
+    document = pieces.groupby(KEY, sort=True).ngroup().to_numpy()
     at = pieces["first"].to_numpy()[owner] + starts - begins[owner]
     by_passage = np.lexsort((at, document[owner], passage))
     owner, at, passage = owner[by_passage], at[by_passage], passage[by_passage]
-    opens = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1]))) if len(passage) else np.zeros(0, int)
+    opens = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))[: len(passage)]
     earliest = np.repeat(opens, np.diff(np.append(opens, len(passage))))
     later = (document[owner] != document[owner[earliest]]) | (at != at[earliest])
     owner, at = owner[later], at[later]
     in_order = np.lexsort((at, owner))
     owner, at = owner[in_order], at[in_order]
-    breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1))
-    first, last = np.append(0, breaks + 1)[: len(at)], np.append(breaks, len(at) - 1)[: len(at)]
-    runs = pieces.iloc[owner[first]][["doc_id", "text_key"]].reset_index(drop=True)
-    return runs.assign(first=at[first], last=at[last])
-
-
-def cut_out(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, bytes]:
-    """Bytes removed, maximal removed stretches, and what remains without the passages from ``first`` to ``last``."""
+    goes_on = (owner[1:] == owner[:-1]) & (at[1:] == at[:-1] + 1)
+    first, last = np.append(True, ~goes_on)[: len(at)], np.append(~goes_on, True)[: len(at)]
+    return pieces.iloc[owner[first]][KEY].assign(span=pack(at[first], at[last]))
+
+
+def compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Compare pieces that come sorted by anchor, some whole anchors at a time."""
+    waiting, size, enough = [], 0, MERGED_BYTES
+    for batch in batches:
+        waiting.append(batch)
+        size += int(batch["piece"].str.len().sum())
+        if size >= enough:
+            pieces = pd.concat(waiting)
+            unfinished = pieces["anchor"] == pieces["anchor"].iloc[-1]
+            if not unfinished.all():
+                yield later_passages(pieces[~unfinished], length)
+            waiting = [pieces[unfinished]]
+            size = int(waiting[0]["piece"].str.len().sum())
+            enough = max(MERGED_BYTES, 2 * size)
+    if waiting:
+        yield later_passages(pd.concat(waiting), length)
+
+
+def cut_out(text: bytes, span: np.ndarray, length: int) -> tuple[int, int, bytes]:
+    """Bytes removed, maximal removed stretches, and what remains without the passages of each run in ``span``."""
+    first, last = unpack(span)
     change = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(change, first, 1)
     np.add.at(change, last + length, -1)
@@ -151,91 +191,50 @@ def cut_out(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tu
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes in ``kept``, per document."""
-    if length % 2 or length < 32:
-        raise ValueError("the passage length must be even and at least 32 bytes")
+    if length % STEP or length < 40:
+        raise ValueError("the passage length must be even and at least 40 bytes")
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), content.alias("content"))
     texts = texts.select("doc_id", F.xxhash64("content").alias("text_key"), "content")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [cut_pieces(content.as_py(), length) for content in batch.column("content")]
-            if not found:
-                continue
-            rows = np.repeat(np.arange(len(found)), [len(pieces.first) for pieces in found])
-            pieces = Pieces(*(np.concatenate([getattr(own, name) for own in found]) for name in PIECE_COLUMNS))
-            documents = batch.select(["doc_id", "text_key"])
-            rank = documents.to_pandas().groupby(["doc_id", "text_key"]).ngroup().to_numpy()
-            known = known_repeats(pieces, rank[rows])
-            anchor = spread_known(known, pieces.anchor, pieces, rows)
-            pieces.content[known] = 0
-            yield pa.RecordBatch.from_arrays(
-                [*documents.take(pa.array(rows)).columns, pa.array(anchor)]
-                + [pa.array(values) for values in (pieces.content, pieces.first, pieces.last, known)],
-                names=["doc_id", "text_key", *PIECE_COLUMNS, "known"],
-            )
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += int(batch["piece"].str.len().sum())
-            if size >= MERGED_BYTES:
-                pieces = pd.concat(waiting)
-                unfinished = pieces["anchor"] == pieces["anchor"].iloc[-1]
-                if not unfinished.all():
-                    yield later_passages(pieces[~unfinished], length)
-                waiting = [pieces[unfinished]]
-                size = int(waiting[0]["piece"].str.len().sum())
-        if waiting:
-            yield later_passages(pd.concat(waiting), length)
-
-    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield single_passages(batch, length)
+        return (cut_batch(batch, length) for batch in batches if batch.num_rows)
+
+    def cut_pieces_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (cut_again(batch, length) for batch in batches if len(batch))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def remaining(contents: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
-        cut = [cut_out(text, *map(np.int64, runs), length) for text, *runs in zip(contents, firsts, lasts, strict=True)]
+    def remaining(contents: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        cut = [cut_out(text, span.astype(np.int64), length) for text, span in zip(contents, spans, strict=True)]
         return pd.DataFrame(cut, columns=["n_removed", "n_spans", "kept"])
 
-    key = ["doc_id", "text_key"]
-    pieces = texts.mapInArrow(cut, "doc_id long, text_key long, anchor long, content long, first long, last long, known boolean")
-    place = F.struct(*key, "first")
-    contents = W.partitionBy("anchor")
-    earliest = F.first(place).over(W.partitionBy("anchor", "content").orderBy(*key, "first"))
-    met = pieces.select(
-        "*",
-        (F.col("known") | (earliest != place)).alias("repeat"),
-        (F.min("content").over(contents) != F.max("content").over(contents)).alias("differs"),
-        (F.count(F.lit(1)).over(contents) > CROWD).alias("crowded"),
-    )
-    # The joins below read the same shuffled texts and the same runs.
-    by_document = met.where("repeat or differs").groupBy(*key).agg(
-        F.collect_list(F.when(F.col("repeat"), F.col("first"))).alias("repeat_first"),
-        F.collect_list(F.when(F.col("repeat"), F.col("last"))).alias("repeat_last"),
-        F.collect_list(F.when(~F.col("repeat"), F.struct("anchor", "first", "last", "crowded"))).alias("unsettled"),
+    pieces = texts.mapInArrow(cut, "doc_id long, text_key long, anchor long, content long, span long")
+    settled = (
+        pieces.repartitionByRange("anchor", "content")
+        .sortWithinPartitions("anchor", "content", *KEY, "span")
+        .select(*KEY, "anchor", F.coalesce("content", F.lit(0)).alias("content"), "span", F.isnull("content").alias("known"))
+        .mapInPandas(settle, f"{PLACED}, repeat boolean")
     )
-    unsettled = texts.join(by_document, key).select(*key, "content", F.explode("unsettled").alias("at"))
-    bytes_of_piece = F.expr(f"substring(content, cast(at.first as int) + 1, cast(at.last - at.first as int) + {length})")
-    unsettled = unsettled.select(*key, "at.anchor", "at.first", bytes_of_piece.alias("piece"), "at.crowded")
-    compared = (
-        unsettled.where("not crowded")
-        .drop("crowded")
+    # Both joins below read the same shuffled texts and the same shuffled runs.
+    runs = settled.groupBy(*KEY).agg(F.collect_list(F.struct("span", "repeat")).alias("runs"))
+    repeats = F.transform(F.filter("runs", lambda run: run["repeat"]), lambda run: run["span"])
+    open_runs = F.filter("runs", lambda run: ~run["repeat"])
+    unsettled = texts.join(runs, KEY).select(*KEY, "content", F.explode(open_runs).alias("run"))
+    unsettled = unsettled.select(*KEY, "content", F.expr("run.span >> 32").alias("first"), F.expr("run.span & 4294967295").alias("last"))
+    bytes_of_piece = F.expr(f"substring(content, cast(first as int) + 1, cast(last - first as int) + {length})")
+    later = (
+        unsettled.select(*KEY, "first", bytes_of_piece.alias("piece"))
+        .mapInPandas(cut_pieces_again, "doc_id long, text_key long, anchor long, first long, piece binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(compare, "doc_id long, text_key long, first long, last long")
+        .mapInPandas(lambda batches: compare(batches, length), PLACED)
+        .groupBy(*KEY)
+        .agg(F.collect_list("span").alias("later"))
     )
-    single = unsettled.where("crowded").mapInPandas(part, "doc_id long, text_key long, first long, passage long, known boolean")
-    single = single.withColumn("earliest", F.min(place).over(W.partitionBy("passage")))
-    matched = single.where(F.col("known") | (F.col("earliest") != place)).select(*key, "first", F.col("first").alias("last"))
-    later = compared.union(matched).groupBy(*key).agg(F.collect_list("first").alias("later_first"), F.collect_list("last").alias("later_last"))
     none = F.array().cast("array<long>")
-    runs = [F.concat(F.coalesce(f"repeat_{end}", none), F.coalesce(f"later_{end}", none)) for end in ("first", "last")]
-    joined = texts.join(by_document, key, "left").join(later, key, "left")
+    joined = texts.join(runs, KEY, "left").join(later, KEY, "left")
     return joined.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.octet_length("content").cast("long").alias("n_bytes"),
-        remaining("content", *runs).alias("cut"),
+        remaining("content", F.concat(F.coalesce(repeats, none), F.coalesce("later", none))).alias("cut"),
     ).select("doc_id", "n_bytes", "cut.*")
