@@ -9,8 +9,9 @@ earlier: in a document with a smaller id, or further ahead in the same one.
    and content over all tasks, so an anchor that many texts share, such as a
    common phrase, is not gathered in one.
 2. Pieces that share an anchor but differ are cut again by longer anchors,
-   which parts common phrases by what surrounds them. Pieces that still meet
-   others are compared by merging the Burrows-Wheeler transforms of shards.
+   which parts common phrases by what surrounds them. Of pieces with the same
+   bytes the earliest stays; where it meets others that differ, they are
+   compared by merging the Burrows-Wheeler transforms of shards.
 3. The repeats of a document are joined to its text and cut out.
 
 Null and empty texts have nothing to remove. Rows that share an id but not
@@ -133,7 +134,20 @@ def cut_again(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
 def later_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of passages in ``pieces`` that have an equal passage starting earlier.
 
-    ``pieces`` has the document, ``anchor``, ``first`` (where the piece starts) and its bytes in ``piece``.
+    ``pieces`` has the document, ``anchor``, ``first`` (where the piece starts) and its bytes in ``piece``,
+    and is in order of anchor and place. Pieces with the same bytes as an earlier one are repeats as a whole.
+    """
+    pieces = pieces.drop_duplicates(["anchor", *KEY, "first"])
+    copied = pieces["piece"].duplicated()
+    copies = pieces[copied]
+    first = copies["first"].to_numpy()
+    copies = copies[KEY].assign(span=pack(first, first + copies["piece"].map(len).to_numpy(np.int64) - length))
+    return pd.concat([copies, merged_passages(pieces[~copied], length)])
+
+
+def merged_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The same for pieces that all differ, by merging transforms.
+
     Equal passages have equal anchors and never lie in one piece, so pieces alone with their anchor are left out.
     """
     pieces = pieces[pieces["anchor"].duplicated(keep=False)]
@@ -161,7 +175,7 @@ def later_passages(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Compare pieces that come sorted by anchor, some whole anchors at a time."""
+    """Compare pieces that come sorted by anchor and place, some whole anchors at a time."""
     waiting, size, enough = [], 0, MERGED_BYTES
     for batch in batches:
         waiting.append(batch)
@@ -226,7 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         unsettled.select(*KEY, "first", bytes_of_piece.alias("piece"))
         .mapInPandas(cut_pieces_again, "doc_id long, text_key long, anchor long, first long, piece binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", *KEY, "first")
         .mapInPandas(lambda batches: compare(batches, length), PLACED)
         .groupBy(*KEY)
         .agg(F.collect_list("span").alias("later"))
